@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
 from vitrine.operators import versions
-from vitrine.plans import detail, marts, stores, summaries
+from vitrine.plans import detail, marts, quality, recommend, refresh, stores, summaries
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import sinks
 from vitrine.sources.tables import Sources
@@ -279,3 +279,121 @@ def lookup_documents(spark: SparkSession, root: str) -> DataFrame:
 
     ids = docs.select("doc_id").unionByName(docs.select(F.concat("doc_id", F.lit("_missing")).alias("doc_id")))
     return stores.lookup_documents(docs, ids)
+
+
+# Quality and diagnostics ----------------------------------------------------------
+
+def _all_sources(src: Sources) -> dict[str, DataFrame]:
+    from vitrine.sources.tables import SOURCE_TABLES
+
+    return {name: src.table(name) for name in SOURCE_TABLES}
+
+
+def null_ratio_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_ratio_profile(_all_sources(_src(spark, root)))
+
+
+def duplicate_ratio_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_ratio_check(_all_sources(_src(spark, root)))
+
+
+def freshness_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.freshness_check(_all_sources(_src(spark, root)))
+
+
+def row_volume_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_volume_check(_all_sources(_src(spark, root)))
+
+
+def count_consistency(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return quality.count_consistency(_all_sources(src), refresh.build_detail(src))
+
+
+def quality_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Run the preset checks on the built warehouse, append them to the monitor, return them."""
+    src = _src(spark, root)
+    results = sinks.checkpoint_frame(quality.quality_suite(refresh.build_all(src)), warehouse_dir(spark),
+                                     "quality_suite_run")
+    sinks.append_table(results, warehouse_dir(spark), refresh.MONITOR_TABLE)
+    return results
+
+
+def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monitor rows of one suite run per check date over the last week, then their history."""
+    import datetime as dt
+
+    src = _src(spark, root)
+    days = [C.DEFAULT_AS_OF - dt.timedelta(days=i) for i in range(7, -1, -1)]
+    runs = [quality.quality_suite(refresh.build_all(src, d), d, with_freshness=False) for d in days]
+    from vitrine.operators.checks import union_all
+
+    return quality.anomaly_history(union_all(runs))
+
+
+def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.date_coverage(_fact(_src(spark, root)))
+
+
+def daily_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_order_profile(_fact(_src(spark, root)))
+
+
+def status_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_distribution(_fact(_src(spark, root)))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return quality.table_counts({"ods": _all_sources(src), "dwd": refresh.build_detail(src)})
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.document_quality(_src(spark, root).doc_chunks)
+
+
+def embedding_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.embedding_audit(stores.latest_product_vectors(_src(spark, root).product_vectors))
+
+
+# Refresh ------------------------------------------------------------------------------
+
+def ods_to_dwd_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four detail tables and report the rows written to each."""
+    from pyspark.sql import functions as F
+
+    src = _src(spark, root)
+    written = refresh.write_detail(refresh.build_detail(src), warehouse_dir(spark))
+    from vitrine.operators.checks import union_all
+
+    return union_all([
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in written.items()
+    ])
+
+
+def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh(_src(spark, root), warehouse_dir(spark))
+
+
+# Recommendations ----------------------------------------------------------------------
+
+def rule_recommend(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    df = recommend.rule_recommend(_portrait(src), _dim_product(src))
+    return sinks.replace_table(df, warehouse_dir(spark), "product_recommend")
+
+
+def user_profile_text(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return recommend.user_profile_text(_fact(src), _dim_product(src))
+
+
+def popular_products(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return recommend.popular_products(summaries.product_sale_1d(_fact(src)), _dim_product(src))
+
+
+def recommend_feedback(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return recommend.recommend_feedback(src.served_recs, _behavior(src), _fact(src))

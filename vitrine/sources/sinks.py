@@ -143,6 +143,15 @@ def append_table(df: DataFrame, root: str, name: str) -> None:
         _write_pointer(spark, table_dir, APPEND_DIR)
 
 
+def checkpoint_frame(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Materialise ``df`` once as a private table version, cutting its lineage.
+
+    Used where a result is both written and returned, so that the two do
+    not recompute (and, for time-stamped rows, disagree).
+    """
+    return replace_table(df, root.rstrip("/") + "/_runs", name)
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write the rows of ``df`` as JSON lines (one object per row)."""
     df.write.mode("errorifexists").json(path)
