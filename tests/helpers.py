@@ -73,7 +73,12 @@ def duck_rows(con, sql, columns):
 
 
 def assert_same(df, con, sql, columns=None, ignore=()):
-    columns = [c for c in (columns or df.columns) if c not in ignore]
+    """Compare on the statement's columns (the job may add bookkeeping columns such as load times)."""
+    if columns is None:
+        columns = con.sql(sql).columns
+        missing = [c for c in columns if c not in df.columns]
+        assert not missing, f"job lacks columns {missing}"
+    columns = [c for c in columns if c not in ignore]
     got = sorted(spark_rows(df, columns), key=_sort_key)
     want = sorted(duck_rows(con, sql, columns), key=_sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
 from vitrine.operators import versions
-from vitrine.plans import detail, marts, quality, recommend, refresh, stores, summaries
+from vitrine.plans import detail, documents, marts, quality, recommend, refresh, stores, summaries
 from vitrine.session import use_utc, warehouse_dir
-from vitrine.sources import sinks
+from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
 
 
@@ -397,3 +397,59 @@ def popular_products(spark: SparkSession, root: str) -> DataFrame:
 def recommend_feedback(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     return recommend.recommend_feedback(src.served_recs, _behavior(src), _fact(src))
+
+
+# Document import ----------------------------------------------------------------------
+
+def read_import_json(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the JSON import files; unreadable files go to the quarantine table."""
+    rows, quarantine = imports.parse_json_files(_src(spark, root).import_files)
+    sinks.replace_table(quarantine, warehouse_dir(spark), "import_quarantine")
+    return rows
+
+
+def split_text_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    return imports.split_text_paragraphs(_src(spark, root).import_files)
+
+
+def validate_import_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every import row; the per-outcome counts are written beside the rows."""
+    rows, _ = documents.import_rows(_src(spark, root).import_files)
+    validated = sinks.checkpoint_frame(documents.validate_documents(rows), warehouse_dir(spark), "import_validation")
+    sinks.replace_table(documents.validation_counts(validated), warehouse_dir(spark), "import_validation_counts")
+    return validated.select(*documents.VALIDATED_COLUMNS)
+
+
+def _chunk_store(spark: SparkSession, src: Sources) -> DataFrame:
+    root = warehouse_dir(spark)
+    if sinks.table_exists(spark, root, "doc_chunks"):
+        return sinks.read_table(spark, root, "doc_chunks")
+    return src.doc_chunks
+
+
+def batch_import_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Import the dropped files: quarantine, count outcomes, embed and append accepted chunks."""
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    chunks, validated, quarantine = documents.batch_import(src.import_files)
+    sinks.replace_table(quarantine, wh, "import_quarantine")
+    sinks.replace_table(documents.validation_counts(validated), wh, "import_validation_counts")
+    written = sinks.checkpoint_frame(chunks, wh, "import_chunks")
+    sinks.append_table(written, wh, "imported_chunks")
+    return written
+
+
+def wiki_to_documents(spark: SparkSession, root: str) -> DataFrame:
+    return imports.wiki_to_documents(_src(spark, root).wiki_articles)
+
+
+def wiki_document_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Embed published wiki articles and upsert them into the chunk store by chunk key."""
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    chunks, rejected = documents.wiki_sync_rows(imports.wiki_to_documents(src.wiki_articles))
+    chunks = sinks.checkpoint_frame(chunks, wh, "wiki_chunks")
+    sinks.replace_table(rejected, wh, "wiki_rejected")
+    store = documents.upsert_chunks(_chunk_store(spark, src), chunks)
+    sinks.replace_table(store, wh, "doc_chunks")
+    return chunks
