@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
 from vitrine.operators import versions
-from vitrine.plans import detail, documents, marts, quality, recommend, refresh, stores, summaries
+from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, stores, summaries
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
@@ -453,3 +453,63 @@ def wiki_document_sync(spark: SparkSession, root: str) -> DataFrame:
     store = documents.upsert_chunks(_chunk_store(spark, src), chunks)
     sinks.replace_table(store, wh, "doc_chunks")
     return chunks
+
+
+# Search ---------------------------------------------------------------------------------
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_documents(src.search_requests, src.doc_chunks)
+
+
+def rerank_document_hits(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.rerank_document_hits(src.search_requests, src.doc_chunks)
+
+
+def search_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the document searches, append one log row per request to the query log, return the rows."""
+    src = _src(spark, root)
+    hits = search.search_documents(src.search_requests, src.doc_chunks)
+    rows = sinks.checkpoint_frame(search.search_log_rows(src.search_requests, hits), warehouse_dir(spark),
+                                  "query_log_batch")
+    sinks.append_table(rows, warehouse_dir(spark), "query_log")
+    return rows
+
+
+def search_products_vector(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_products_vector(src.search_requests, src.product_vectors)
+
+
+def search_products_dot(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_products_dot(src.search_requests, src.product_vectors)
+
+
+def search_products_keyword(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_products_keyword(src.search_requests, src.product_vectors)
+
+
+def search_products_hybrid(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_products_hybrid(src.search_requests, src.product_vectors)
+
+
+def search_threshold(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_threshold(src.search_requests, src.product_vectors)
+
+
+def product_search_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every product request in its mode; requests without an answer go to a rejects table."""
+    src = _src(spark, root)
+    hits, rejected = search.product_search_batch(src.search_requests, src.product_vectors)
+    sinks.replace_table(rejected, warehouse_dir(spark), "product_search_rejected")
+    return hits
+
+
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.similar_products(src.search_requests, src.product_vectors)
