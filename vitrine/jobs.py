@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
 from vitrine.operators import versions
-from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, stores, summaries
+from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, stores, summaries, vectors
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
@@ -513,3 +513,77 @@ def product_search_batch(spark: SparkSession, root: str) -> DataFrame:
 def similar_products(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     return search.similar_products(src.search_requests, src.product_vectors)
+
+
+# Embeddings ------------------------------------------------------------------------------
+
+def embed_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passage vector of every chunk's content."""
+    chunks = _src(spark, root).doc_chunks.select("doc_id", "chunk_id", "version", "content")
+    return vectors.passage_vectors(chunks, "content", out_col="content_embedding")
+
+
+def embed_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Query vector of every logged search text."""
+    reqs = _src(spark, root).search_requests.select("query_id", "query")
+    return vectors.query_vectors(reqs, "query")
+
+
+def embed_cached(spark: SparkSession, root: str) -> DataFrame:
+    """Search texts through the query-vector cache; the refreshed cache replaces the stored one."""
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    cache = sinks.read_table(spark, wh, "query_vector_cache") if sinks.table_exists(spark, wh, "query_vector_cache") \
+        else None
+    rows, new_cache = vectors.embed_cached(src.search_requests.select("query_id", "query"), cache)
+    rows = sinks.checkpoint_frame(rows, wh, "embed_cached_rows")
+    sinks.replace_table(new_cache, wh, "query_vector_cache")
+    return rows
+
+
+def vectorize_products(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole product vector table from the catalogue."""
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    rows = sinks.checkpoint_frame(vectors.vectorize_products(_dim_product(src)), wh, "vectorize_products")
+    sinks.replace_table(rows.drop("product_text"), wh, "product_vectors", sort_by=["product_id"])
+    return rows
+
+
+def _vector_store(spark: SparkSession, src: Sources) -> DataFrame:
+    wh = warehouse_dir(spark)
+    if sinks.table_exists(spark, wh, "product_vectors"):
+        return sinks.read_table(spark, wh, "product_vectors")
+    return src.product_vectors
+
+
+def vectorize_selected(spark: SparkSession, root: str) -> DataFrame:
+    """Re-embed the products named by the change feed and upsert them into the vector table."""
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    store = sinks.checkpoint_frame(_vector_store(spark, src), wh, "vector_store_before")
+    report, new_vectors = vectors.vectorize_selected(_dim_product(src), src.product_changes.select("product_id"),
+                                                     store)
+    sinks.replace_table(new_vectors, wh, "product_vectors", sort_by=["product_id"])
+    return report
+
+
+def vector_pair_scores(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.vector_pair_scores(_src(spark, root).doc_chunks)
+
+
+def semantic_orders(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return vectors.semantic_orders(_fact(src), _dim_product(src))
+
+
+def profile_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Vector recommendations for every live user, appended to the recommendation table."""
+    src = _src(spark, root)
+    fact, products = _fact(src), _dim_product(src)
+    popular = recommend.popular_products(summaries.product_sale_1d(fact, days=None), products)
+    recs = vectors.profile_recommend(recommend.user_profile_text(fact, products), _dim_user(src), fact,
+                                     stores.latest_product_vectors(src.product_vectors), popular)
+    recs = sinks.checkpoint_frame(recs, warehouse_dir(spark), "profile_recommend")
+    sinks.append_table(recs, warehouse_dir(spark), "product_recommend_vector")
+    return recs
