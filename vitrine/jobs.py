@@ -587,3 +587,29 @@ def profile_recommend(spark: SparkSession, root: str) -> DataFrame:
     recs = sinks.checkpoint_frame(recs, warehouse_dir(spark), "profile_recommend")
     sinks.append_table(recs, warehouse_dir(spark), "product_recommend_vector")
     return recs
+
+
+# Approximate search ------------------------------------------------------------------------
+
+def _ann(spark: SparkSession, src: Sources, n_lists: int = 32):
+    wh = warehouse_dir(spark)
+    cents, assignment = search.ann_index(src.product_vectors, n_lists,
+                                         persist=lambda df, name: sinks.checkpoint_frame(df, wh, name))
+    from vitrine.operators.ivf import centroid_table
+
+    sinks.replace_table(centroid_table(spark, cents), wh, "ann_centroids")
+    assignment = sinks.replace_table(assignment, wh, "ann_assignment", sort_by=["list_id", "product_id"])
+    return cents, assignment
+
+
+def ann_index_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the inverted-file index; centroids and assignments are written as tables."""
+    _, assignment = _ann(spark, _src(spark, root))
+    return assignment
+
+
+def ann_search(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the product requests approximately through a freshly built index."""
+    src = _src(spark, root)
+    cents, assignment = _ann(spark, src)
+    return search.ann_search(src.search_requests, src.product_vectors, cents, assignment)

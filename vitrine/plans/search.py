@@ -483,3 +483,31 @@ SELECT query_id, rank, product_id, product_name, score FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, product_id) AS INT) AS rank
   FROM p WHERE score IS NOT NULL AND NOT isnan(score)) WHERE rank <= top_k
 """
+
+
+# Approximate search through an inverted-file index -------------------------------------
+
+def ann_index(vectors: DataFrame, n_lists: int = 32, persist=None):
+    """IVF index over the newest product vectors: ``(centroids, assignment)``.
+
+    ``assignment`` is ``product_id, list_id, centroid_score``.
+    """
+    from vitrine.operators.ivf import build_ivf
+
+    return build_ivf(latest_product_vectors(vectors), "product_id", "embedding", C.VECTOR_DIM, n_lists,
+                     persist=persist)
+
+
+def ann_search(requests: DataFrame, vectors: DataFrame, centroids, assignment: DataFrame,
+               n_probe: int = 8) -> DataFrame:
+    """Unfiltered cosine top-k scored exactly over the members of each query's ``n_probe`` nearest lists."""
+    from vitrine.operators.ivf import probe_lists
+
+    reqs = _vector_requests(product_requests(requests)).select("query_id", "query_vector", "top_k")
+    reqs = probe_lists(reqs, "query_vector", centroids, n_probe)
+    members = latest_product_vectors(vectors).join(assignment.select("product_id", "list_id"), "product_id")
+    return blocked_top_k(
+        reqs, members, VectorScorer("query_vector", "embedding"), max_k=C.MAX_PRODUCT_K,
+        candidate_keys=("product_id",), payload=("product_name",),
+        candidate_cell=F.col("list_id"), query_cells=F.col("_probe"),
+    )
