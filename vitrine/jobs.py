@@ -16,6 +16,8 @@ from vitrine.plans import detail, documents, marts, quality, recommend, refresh,
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
+from vitrine.streaming import sources as stream_sources
+from vitrine.streaming import summaries as stream_summaries
 
 
 def _src(spark: SparkSession, root: str) -> Sources:
@@ -613,3 +615,43 @@ def ann_search(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     cents, assignment = _ann(spark, src)
     return search.ann_search(src.search_requests, src.product_vectors, cents, assignment)
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _stream_name(kind: str, root: str) -> str:
+    """A stream's state belongs to its source folder: one checkpoint per (job, folder)."""
+    import hashlib
+
+    return f"{kind}_{hashlib.md5(root.rstrip('/').encode('utf-8')).hexdigest()[:10]}"
+
+
+def stream_gmv_1d(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    lines = stream_sources.read_stream(spark, root, "order_lines")
+    return stream_summaries.stream_gmv_1d(lines, src.shop_orders, name=_stream_name("stream_gmv_1d", root))
+
+
+def stream_product_behavior(spark: SparkSession, root: str) -> DataFrame:
+    _src(spark, root)
+    events = stream_sources.read_stream(spark, root, "user_actions")
+    return stream_summaries.stream_product_behavior(events, name=_stream_name("stream_product_behavior", root))
+
+
+def stream_query_stats(spark: SparkSession, root: str) -> DataFrame:
+    _src(spark, root)
+    logs = stream_sources.read_stream(spark, root, "search_requests")
+    return stream_summaries.stream_query_stats(logs, name=_stream_name("stream_query_stats", root))
+
+
+def stream_doc_growth(spark: SparkSession, root: str) -> DataFrame:
+    _src(spark, root)
+    chunks = stream_sources.read_stream(spark, root, "doc_chunks")
+    return stream_summaries.stream_doc_growth(chunks, name=_stream_name("stream_doc_growth", root))
+
+
+def stream_product_changes(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    changes = stream_sources.read_stream(spark, root, "product_changes")
+    return stream_summaries.stream_product_changes(changes, src.shop_products,
+                                                   name=_stream_name("stream_product_changes", root))
