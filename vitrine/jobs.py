@@ -655,3 +655,17 @@ def stream_product_changes(spark: SparkSession, root: str) -> DataFrame:
     changes = stream_sources.read_stream(spark, root, "product_changes")
     return stream_summaries.stream_product_changes(changes, src.shop_products,
                                                    name=_stream_name("stream_product_changes", root))
+
+
+# Ad hoc export ----------------------------------------------------------------------------
+
+def export_query_json(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's category report over the source and detail layers, as JSON lines."""
+    from vitrine.plans import export
+
+    src = _src(spark, root)
+    tables = {name: src.table(name) for name in ("shop_users", "shop_products", "shop_orders", "order_lines",
+                                                 "user_actions")}
+    tables.update({"dim_user": _dim_user(src), "dim_product": _dim_product(src), "fact_order_detail": _fact(src),
+                   "fact_user_behavior": _behavior(src)})
+    return export.query_json(spark, export.CATEGORY_REPORT_SQL, tables)

@@ -283,10 +283,10 @@ def search_personalized(requests: DataFrame, vectors: DataFrame, preferences: Da
                         boost: float = 1.5) -> DataFrame:
     """Vector product search where items in the requesting user's preferred categories score ``boost`` times.
 
-    ``requests`` carries ``user_id``; ``preferences`` is ``user_id, categories``
+    ``requests`` carries ``user_id``; ``preferences`` is ``user_id, prefer_category``
     (as ``user_preferences`` gives it).
     """
-    prefs = preferences.select("user_id", F.col("categories").alias("_preferred"))
+    prefs = preferences.select("user_id", F.col("prefer_category").alias("_preferred"))
     reqs = product_requests(requests.where(F.col("user_id").isNotNull())).join(
         requests.select("query_id", "user_id"), "query_id"
     ).join(prefs, "user_id", "left")
