@@ -26,3 +26,16 @@ def test_export_keeps_nulls_and_odd_names(spark):
     df = spark.createDataFrame([(1, None), (2, "x")], "a int, `b c` string")
     rows = export.query_json(spark, "SELECT a, `b c` FROM t ORDER BY a", {"t": df}).orderBy("row_index").collect()
     assert [json.loads(r.json) for r in rows] == [{"a": 1}, {"a": 2, "b c": "x"}]
+
+
+def test_sql_vector_functions(spark):
+    df = spark.createDataFrame([([1.0, 0.0], [1.0, 1.0]), ([0.0, 0.0], [1.0, 1.0]), ([1.0], [1.0, 2.0])],
+                               "a array<float>, b array<float>")
+    rows = export.query_json(spark, """SELECT vec_dot(a, b) AS d, vec_cosine_similarity(a, b) AS c,
+                                       vec_cosine_distance(a, b) AS cd, vec_euclidean(a, b) AS e FROM v""",
+                             {"v": df}).orderBy("row_index").collect()
+    got = [json.loads(r.json) for r in rows]
+    assert got[0]["d"] == 1.0 and abs(got[0]["c"] - 2 ** -0.5) < 1e-12 and abs(got[0]["cd"] - (1 - 2 ** -0.5)) < 1e-12
+    assert got[0]["e"] == 1.0
+    assert got[1] == {"d": 0.0, "e": 2 ** 0.5}
+    assert got[2] == {}

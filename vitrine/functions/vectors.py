@@ -55,3 +55,32 @@ def normalize(a) -> Column:
     a = _col(a)
     n = norm(a)
     return F.when(n > 0, F.transform(a, lambda x: (x.cast("double") / n).cast("float")))
+
+
+# The same metrics as SQL functions, for ad hoc statements over the vector tables.
+_SQL_FUNCTIONS = {
+    "vec_dot": """CASE WHEN size(a) = size(b) AND size(a) > 0
+        THEN aggregate(zip_with(a, b, (x, y) -> CAST(x AS DOUBLE) * CAST(y AS DOUBLE)), CAST(0 AS DOUBLE), (s, v) -> s + v)
+        END""",
+    "vec_cosine_similarity": """CASE WHEN size(a) = size(b) AND size(a) > 0
+        AND aggregate(a, CAST(0 AS DOUBLE), (s, x) -> s + CAST(x AS DOUBLE) * CAST(x AS DOUBLE)) > 0
+        AND aggregate(b, CAST(0 AS DOUBLE), (s, x) -> s + CAST(x AS DOUBLE) * CAST(x AS DOUBLE)) > 0
+        THEN aggregate(zip_with(a, b, (x, y) -> CAST(x AS DOUBLE) * CAST(y AS DOUBLE)), CAST(0 AS DOUBLE), (s, v) -> s + v)
+             / (sqrt(aggregate(a, CAST(0 AS DOUBLE), (s, x) -> s + CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))
+                * sqrt(aggregate(b, CAST(0 AS DOUBLE), (s, x) -> s + CAST(x AS DOUBLE) * CAST(x AS DOUBLE))))
+        END""",
+    "vec_euclidean": """CASE WHEN size(a) = size(b) AND size(a) > 0
+        THEN sqrt(aggregate(zip_with(a, b, (x, y) -> (CAST(x AS DOUBLE) - CAST(y AS DOUBLE))
+                                               * (CAST(x AS DOUBLE) - CAST(y AS DOUBLE))),
+                            CAST(0 AS DOUBLE), (s, v) -> s + v))
+        END""",
+}
+
+
+def register_sql_functions(spark) -> None:
+    """Define ``vec_dot``, ``vec_cosine_similarity``, ``vec_cosine_distance`` and ``vec_euclidean`` in SQL."""
+    for name, body in _SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(a ARRAY<FLOAT>, b ARRAY<FLOAT>) "
+                  f"RETURNS DOUBLE RETURN {body}")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION vec_cosine_distance(a ARRAY<FLOAT>, b ARRAY<FLOAT>) "
+              "RETURNS DOUBLE RETURN 1 - vec_cosine_similarity(a, b)")

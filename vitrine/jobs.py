@@ -381,8 +381,10 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
 # Recommendations ----------------------------------------------------------------------
 
 def rule_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Write the portrait mart, then score the catalogue against it (the portrait is read several times)."""
     src = _src(spark, root)
-    df = recommend.rule_recommend(_portrait(src), _dim_product(src))
+    portrait = sinks.replace_table(_portrait(src), warehouse_dir(spark), "user_portrait")
+    df = recommend.rule_recommend(portrait, _dim_product(src))
     return sinks.replace_table(df, warehouse_dir(spark), "product_recommend")
 
 
@@ -582,10 +584,13 @@ def semantic_orders(spark: SparkSession, root: str) -> DataFrame:
 def profile_recommend(spark: SparkSession, root: str) -> DataFrame:
     """Vector recommendations for every live user, appended to the recommendation table."""
     src = _src(spark, root)
-    fact, products = _fact(src), _dim_product(src)
+    wh = warehouse_dir(spark)
+    fact = sinks.checkpoint_frame(_fact(src), wh, "profile_recommend_fact")
+    products = _dim_product(src)
     popular = recommend.popular_products(summaries.product_sale_1d(fact, days=None), products)
     recs = vectors.profile_recommend(recommend.user_profile_text(fact, products), _dim_user(src), fact,
-                                     stores.latest_product_vectors(src.product_vectors), popular)
+                                     stores.latest_product_vectors(src.product_vectors), popular,
+                                     persist=lambda df, name: sinks.checkpoint_frame(df, wh, name))
     recs = sinks.checkpoint_frame(recs, warehouse_dir(spark), "profile_recommend")
     sinks.append_table(recs, warehouse_dir(spark), "product_recommend_vector")
     return recs

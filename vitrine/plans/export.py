@@ -3,7 +3,8 @@
 The dashboard sends a SQL text; the warehouse layers are registered as
 temporary views under their table names, Spark SQL plans the statement, and
 each result row comes back as one JSON object (``to_json`` of the row),
-computed on the executors.
+computed on the executors.  The vector metrics are available to the
+statement as SQL functions (``vec_cosine_similarity`` and the like).
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.vectors import register_sql_functions
+
 # The dashboard's category report: paid orders and GMV per top-level category.
 CATEGORY_REPORT_SQL = """
 SELECT p.category_1, count(DISTINCT f.order_id) AS order_count, count(DISTINCT f.user_id) AS buyer_count,
@@ -35,6 +38,7 @@ def query_json(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -
     ``row_index`` keeps the statement's own order when it has one.
     """
     register_views(spark, tables)
+    register_sql_functions(spark)
     result = spark.sql(sql)
     cols = result.columns
     return result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("json")).withColumn(

@@ -168,12 +168,15 @@ def semantic_orders(fact: DataFrame, products: DataFrame, encoder=DEFAULT_ENCODE
 
 
 def profile_recommend(profiles: DataFrame, users: DataFrame, fact: DataFrame, vectors: DataFrame,
-                      popular: DataFrame, encoder=DEFAULT_ENCODER, k: int = 10, load_time=None) -> DataFrame:
+                      popular: DataFrame, encoder=DEFAULT_ENCODER, k: int = 10, load_time=None,
+                      persist=None) -> DataFrame:
     """Per live user: products nearest to the embedded profile sentence, purchases left out.
 
     ``profiles`` is ``user_profile_text``; users without one get the
     ``popular`` list (``rank, product_id, product_name, total_amount``; its
-    k rows are inlined into the plan) with the popular reason.  Each buyer asks the top-k join for ``k`` plus the
+    k rows are inlined into the plan) with the popular reason.  ``persist(df,
+    name) -> df`` materialises the embedded profiles once (they are read by
+    the block sizing and by the top-k join).  Each buyer asks the top-k join for ``k`` plus the
     number of products they bought, so removing purchases afterwards still
     leaves an exact top k.
     """
@@ -186,6 +189,8 @@ def profile_recommend(profiles: DataFrame, users: DataFrame, fact: DataFrame, ve
     buyers = query_vectors(profiles.join(live, "user_id", "left_semi"), "profile_text", encoder, "query_vector")
     buyers = buyers.join(n_bought, "user_id", "left").withColumn("top_k", (F.lit(k) + F.coalesce("_n", F.lit(0)))
                                                                    .cast("int"))
+    if persist is not None:
+        buyers = persist(buyers, "profile_queries")
     max_k = buyers.agg(F.max("top_k")).first()[0] or k
     hits = blocked_top_k(
         buyers, vectors, VectorScorer("query_vector", "embedding"), query_key="user_id", max_k=int(max_k),
