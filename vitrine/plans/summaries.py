@@ -243,8 +243,8 @@ SELECT user_id, order_date AS dt, count(DISTINCT order_id) AS order_count,
        count(*) FILTER (WHERE {paid}) AS payment_count,
        CAST(coalesce(sum(amount) FILTER (WHERE {paid}), 0) AS DECIMAL(18,2)) AS total_amount,
        count(DISTINCT product_id) AS product_count,
-       CAST(coalesce((2 * CAST(sum(price * 100) FILTER (WHERE {paid}) AS BIGINT) + count(*) FILTER (WHERE {paid}))
-                     // (2 * count(*) FILTER (WHERE {paid})), 0) / 100 AS DECIMAL(10,2)) AS avg_price
+       CAST(coalesce((2 * CAST(sum(price * 100) FILTER (WHERE {paid}) AS BIGINT) + count(price) FILTER (WHERE {paid}))
+                     // (2 * count(price) FILTER (WHERE {paid})), 0) / 100 AS DECIMAL(10,2)) AS avg_price
 FROM fact WHERE order_date BETWEEN DATE '2026-08-31' - 30 AND DATE '2026-08-31'
 GROUP BY user_id, order_date
 """.format(paid=PAID_SQL)

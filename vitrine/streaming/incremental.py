@@ -12,7 +12,9 @@ Each micro-batch (``foreachBatch``):
    whole history of the day, never combinations of per-batch figures;
 3. overwrites exactly those day partitions of the result table.
 
-Late rows simply touch an older day; nothing is dropped.  Progress lives in
+Late rows simply touch an older day; rows without a day form a day of
+their own (the null partition), as they form a group in the batch summary;
+nothing is dropped.  Progress lives in
 the stream checkpoint, so a restarted query resumes after the last committed
 batch.  The landed and result tables live under the shared warehouse folder.
 """
@@ -81,7 +83,11 @@ def incremental_summary(
             _overwrite_partitions(rows, landed_path, [DAY, BATCH])
         finally:
             rows.unpersist()
-        touched = spark.read.parquet(landed_path).where(F.col(DAY).isin(days))
+        known = [d for d in days if d is not None]
+        on_day = F.col(DAY).isin(known) if known else F.lit(False)
+        if len(known) < len(days):
+            on_day = on_day | F.col(DAY).isNull()
+        touched = spark.read.parquet(landed_path).where(on_day)
         if dedup_keys:
             touched = touched.dropDuplicates(list(dedup_keys))
         summary = aggregate(touched.drop(BATCH))
