@@ -18,6 +18,7 @@ CASES = [
     (jobs.similar_products, search.SIMILAR_PRODUCTS_SQL),
     (jobs.search_products_hybrid, search.SEARCH_PRODUCTS_HYBRID_SQL),
     (jobs.product_search_batch, search.PRODUCT_SEARCH_BATCH_SQL),
+    (jobs.zero_result_searches, search.ZERO_RESULT_SEARCHES_SQL),
 ]
 
 

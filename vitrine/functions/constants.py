@@ -50,7 +50,7 @@ REASON_PROFILE = "基于用户画像的向量推荐"
 PROFILE_TEMPLATE_HEAD = "喜欢购买 "
 PROFILE_TEMPLATE_MID = " 类商品，偏好品牌 "
 
-# Retrieval instruction that the reference sentence encoder expects before a query.
+# Retrieval instruction that the BGE Chinese sentence encoders expect before a query.
 BGE_QUERY_PREFIX = "为这个句子生成表示以用于检索相关文章："
 
 # Text import: paragraph title infix, and the source, tag and author of text files.

@@ -674,3 +674,16 @@ def export_query_json(spark: SparkSession, root: str) -> DataFrame:
     tables.update({"dim_user": _dim_user(src), "dim_product": _dim_product(src), "fact_order_detail": _fact(src),
                    "fact_user_behavior": _behavior(src)})
     return export.query_json(spark, export.CATEGORY_REPORT_SQL, tables)
+
+
+# Further reports --------------------------------------------------------------------------
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return marts.repeat_purchase_rate(_fact(src), _dim_product(src))
+
+
+def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.zero_result_searches(src.search_requests, search.search_documents(src.search_requests,
+                                                                                    src.doc_chunks))

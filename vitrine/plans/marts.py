@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import constants as C
 from vitrine.functions.columns import (
-    in_window, is_paid, lit_date, lit_ts, money, price_band, round_half_up, run_instant,
+    in_window, is_paid, lit_date, lit_ts, money, price_band, ratio, round_half_up, run_instant,
 )
 from vitrine.plans.detail import DIM_PRODUCT_SQL, DIM_USER_SQL, FACT_ORDER_DETAIL_SQL
 from vitrine.plans.sqlparts import with_views
@@ -470,3 +470,44 @@ SELECT * EXCLUDE (rn) FROM (
   FROM product_vectors) WHERE rn = 1
 """,
 )
+
+
+def repeat_purchase_rate(fact: DataFrame, products: DataFrame, days: int = 30) -> DataFrame:
+    """Per month and top-level category: buyers, and the share who buy in that category again within ``days``.
+
+    A buyer of category c in month m repeats when one of their purchase days
+    of c in m is followed by another purchase day of c at most ``days`` later
+    (possibly in the next month).  Purchase days are first reduced to one row
+    per (user, category, day), so the window sorts days, not lines.
+    """
+    days_bought = (
+        fact.where(is_paid()).select("user_id", "product_id", "order_date")
+        .join(products.select("product_id", "category_1"), "product_id")
+        .select("user_id", "category_1", "order_date").distinct()
+    )
+    w = Window.partitionBy("user_id", "category_1").orderBy("order_date")
+    flagged = days_bought.withColumn("_next", F.lead("order_date").over(w)).withColumn(
+        "_repeat", F.col("_next").isNotNull() & (F.datediff("_next", "order_date") <= days)
+    )
+    return flagged.groupBy(F.trunc("order_date", "month").alias("month"), "category_1").agg(
+        F.countDistinct("user_id").alias("buyer_count"),
+        F.countDistinct(F.when(F.col("_repeat"), F.col("user_id"))).alias("repeat_buyer_count"),
+    ).withColumn("repeat_rate", ratio(F.col("repeat_buyer_count"), F.col("buyer_count")))
+
+
+REPEAT_PURCHASE_RATE_SQL = with_views(
+    """
+SELECT date_trunc('month', d.order_date)::DATE AS month, d.category_1, count(DISTINCT d.user_id) AS buyer_count,
+       count(DISTINCT d.user_id) FILTER (WHERE EXISTS (
+           SELECT 1 FROM days e WHERE e.user_id = d.user_id AND e.category_1 = d.category_1
+             AND e.order_date > d.order_date AND e.order_date <= d.order_date + 30)) AS repeat_buyer_count,
+       count(DISTINCT d.user_id) FILTER (WHERE EXISTS (
+           SELECT 1 FROM days e WHERE e.user_id = d.user_id AND e.category_1 = d.category_1
+             AND e.order_date > d.order_date AND e.order_date <= d.order_date + 30)) / count(DISTINCT d.user_id)
+         AS repeat_rate
+FROM days d GROUP BY 1, 2
+""",
+    fact=FACT_ORDER_DETAIL_SQL, dim_product=DIM_PRODUCT_SQL,
+    days="""SELECT DISTINCT f.user_id, p.category_1, f.order_date FROM fact f JOIN dim_product p USING (product_id)
+            WHERE f.order_status IN ('paid', 'shipped', 'completed')""",
+)

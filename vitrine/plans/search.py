@@ -511,3 +511,25 @@ def ann_search(requests: DataFrame, vectors: DataFrame, centroids, assignment: D
         candidate_keys=("product_id",), payload=("product_name",),
         candidate_cell=F.col("list_id"), query_cells=F.col("_probe"),
     )
+
+
+def zero_result_searches(requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per request day: accepted document searches, those with no hit, and their share."""
+    counts = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("_hits"))
+    reqs = document_requests(requests).select("query_id", F.to_date("requested_at").alias("query_date"))
+    per = reqs.join(counts, "query_id", "left")
+    return per.groupBy("query_date").agg(
+        F.count(F.lit(1)).alias("search_count"),
+        F.count_if(F.col("_hits").isNull()).alias("zero_result_count"),
+    ).withColumn("zero_result_rate", F.col("zero_result_count") / F.col("search_count"))
+
+
+ZERO_RESULT_SEARCHES_SQL = f"""
+WITH h AS ({SEARCH_DOCUMENTS_SQL}),
+r AS (SELECT query_id, CAST(timezone('UTC', requested_at) AS DATE) AS query_date FROM search_requests
+      WHERE target = 'documents' AND top_k BETWEEN 1 AND 100 AND query_vector IS NOT NULL AND len(query_vector) > 0)
+SELECT query_date, count(*) AS search_count,
+       count(*) FILTER (WHERE query_id NOT IN (SELECT query_id FROM h)) AS zero_result_count,
+       count(*) FILTER (WHERE query_id NOT IN (SELECT query_id FROM h)) / count(*) AS zero_result_rate
+FROM r GROUP BY query_date
+"""
