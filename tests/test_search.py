@@ -108,3 +108,19 @@ def test_search_log_rows(spark, root, con):
     got = {r.query_id: json.loads(r.filters) for r in df.select("query_id", "filters").collect()}
     want = {r[0]: json.loads(r[1]) for r in con.sql(search.SEARCH_LOG_ROWS_SQL).select("query_id", "filters").fetchall()}
     assert got == want
+
+
+def test_dense_top_keeps_ties_and_per_row_k():
+    import numpy as np
+
+    from vitrine.operators.knn import _dense_top
+
+    inf = np.inf
+    scores = np.array([[0.5, 0.9, 0.9, 0.1, -inf],
+                       [-inf, -inf, -inf, -inf, -inf],
+                       [0.2, 0.2, 0.2, 0.2, 0.3]])
+    ks = np.array([2, 3, 3])
+    tie_rank = np.array([4, 3, 2, 1, 0])
+    rows, cols, vals = _dense_top(scores, ks, tie_rank)
+    got = list(zip(rows.tolist(), cols.tolist(), vals.tolist()))
+    assert got == [(0, 2, 0.9), (0, 1, 0.9), (2, 4, 0.3), (2, 3, 0.2), (2, 2, 0.2)]
