@@ -313,11 +313,12 @@ def count_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run the preset checks on the built warehouse, append them to the monitor, return them."""
+    """Run the preset checks on the built warehouse, append them to the monitor, list alerts, return them."""
     src = _src(spark, root)
     results = sinks.checkpoint_frame(quality.quality_suite(refresh.build_all(src)), warehouse_dir(spark),
                                      "quality_suite_run")
     sinks.append_table(results, warehouse_dir(spark), refresh.MONITOR_TABLE)
+    sinks.replace_table(quality.alerts(results), warehouse_dir(spark), "quality_alerts")
     return results
 
 

@@ -1,13 +1,17 @@
 """Writing warehouse tables so that readers never see a half-written table.
 
-A table is a folder ``{root}/{name}`` holding immutable version folders and a
-``_CURRENT`` pointer file naming the live one.  ``replace_table`` writes a new
-version completely, then swaps the pointer; a failed write leaves the previous
-version live.  ``replace_partitions`` is for large tables partitioned by date:
-it overwrites only the partitions present in the new rows (dynamic partition
-overwrite), so a 30-day refresh rewrites 31 date folders, not the history.
-``append_table`` adds a new immutable part folder.  Old versions are kept;
-removing them is a retention decision for the operator of the warehouse.
+A table is a folder ``{root}/{name}`` in one of three layouts:
+
+- **versioned** (``replace_table``): every write is a complete new folder
+  ``v-{millis}-{id}``; Spark's commit protocol marks it with ``_SUCCESS`` only
+  when the whole job has committed, and readers take the newest marked
+  folder, so a failed write leaves the previous version live.  Nothing is
+  deleted; pruning old versions is a retention decision for the operator.
+- **partitioned** (``replace_partitions``): large date-partitioned tables
+  under ``data``, where a run overwrites only the partitions present in its
+  rows (dynamic partition overwrite), so a 30-day refresh rewrites 31 date
+  folders, not the history.
+- **appended** (``append_table``): immutable part folders under ``parts``.
 
 All file operations go through the Hadoop FileSystem API, so the same code
 works on local disks, HDFS and object stores.
@@ -15,14 +19,17 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
 APPEND_DIR = "parts"
 PARTITIONED_DIR = "data"
+VERSION_PREFIX = "v-"
+COMMITTED = "_SUCCESS"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,60 +39,70 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _table_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _read_pointer(spark: SparkSession, table_dir: str) -> str | None:
-    fs, ptr = _fs(spark, f"{table_dir}/{POINTER}")
-    if not fs.exists(ptr):
+def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the newest committed version folder, or None."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
         return None
-    stream = fs.open(ptr)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line.strip() if line else None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(p)
+         if s.isDirectory() and s.getPath().getName().startswith(VERSION_PREFIX)),
+        reverse=True,
+    )
+    for n in names:
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{n}/{COMMITTED}")):
+            return n
+    return None
 
 
-def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Write the pointer to a temporary file, then rename it over the old one."""
-    fs, ptr = _fs(spark, f"{table_dir}/{POINTER}")
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/.{POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(ptr):
-        fs.delete(ptr, False)
-    fs.rename(tmp, ptr)
+def _layout(spark: SparkSession, table_dir: str) -> str | None:
+    if _exists(spark, f"{table_dir}/{APPEND_DIR}"):
+        return APPEND_DIR
+    if _exists(spark, f"{table_dir}/{PARTITIONED_DIR}/{COMMITTED}"):
+        return PARTITIONED_DIR
+    return _latest_version(spark, table_dir)
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return _read_pointer(spark, _table_dir(root, name)) is not None
+    return _layout(spark, _table_dir(root, name)) is not None
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str:
     table_dir = _table_dir(root, name)
-    version = _read_pointer(spark, table_dir)
-    if version is None:
+    layout = _layout(spark, table_dir)
+    if layout is None:
         raise FileNotFoundError(f"table {name} has not been written under {root}")
-    return f"{table_dir}/{version}"
+    return f"{table_dir}/{layout}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the live version of a written table."""
     path = current_path(spark, root, name)
     if path.endswith("/" + APPEND_DIR):
-        return spark.read.option("recursiveFileLookup", "false").parquet(path + "/*")
+        return spark.read.parquet(path + "/*")
     return spark.read.parquet(path)
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] | None):
+    """Parquet writer; partitioned tables are spread by (partition, hash bucket).
+
+    Hashing every row into ``spark.sql.shuffle.partitions`` buckets within
+    its partition value keeps one large partition (a busy month) from
+    landing in a single task, while each task still writes few files.
+    """
     if partition_by:
-        df = df.repartition(*partition_by)
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets))
+        df = df.repartition(*partition_by, salt)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     w = df.write.format("parquet")
@@ -101,12 +118,11 @@ def replace_table(
     partition_by: Sequence[str] | None = None,
     sort_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` as a new version of ``name`` and make it live; return the written table."""
+    """Write ``df`` as a new version of ``name``; it is live once committed. Returns the written table."""
     spark = df.sparkSession
     table_dir = _table_dir(root, name)
-    version = f"v-{uuid.uuid4().hex}"
+    version = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
     _writer(df, partition_by, sort_by).mode("errorifexists").save(f"{table_dir}/{version}")
-    _write_pointer(spark, table_dir, version)
     return spark.read.parquet(f"{table_dir}/{version}")
 
 
@@ -119,28 +135,22 @@ def replace_partitions(
 ) -> DataFrame:
     """Overwrite only the partitions of ``name`` that ``df`` holds rows for."""
     spark = df.sparkSession
-    table_dir = _table_dir(root, name)
-    path = f"{table_dir}/{PARTITIONED_DIR}"
+    path = f"{_table_dir(root, name)}/{PARTITIONED_DIR}"
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         _writer(df, partition_by, sort_by).mode("overwrite").save(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    if _read_pointer(spark, table_dir) != PARTITIONED_DIR:
-        _write_pointer(spark, table_dir, PARTITIONED_DIR)
     return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
     """Append ``df`` to ``name`` as a new immutable part folder."""
-    spark = df.sparkSession
     table_dir = _table_dir(root, name)
     df.write.format("parquet").mode("errorifexists").save(
-        f"{table_dir}/{APPEND_DIR}/part-{uuid.uuid4().hex}"
+        f"{table_dir}/{APPEND_DIR}/part-{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
     )
-    if _read_pointer(spark, table_dir) != APPEND_DIR:
-        _write_pointer(spark, table_dir, APPEND_DIR)
 
 
 def checkpoint_frame(df: DataFrame, root: str, name: str) -> DataFrame:

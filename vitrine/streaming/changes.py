@@ -15,6 +15,7 @@ checkpoint resumes after the last committed batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,8 +101,11 @@ def apply_change_stream(
             # Equal sequence numbers are one change: the stored copy (even order) and
             # the redelivered one (odd order) carry the same image, so either may win.
             merged = latest_by_key(both, [key], [F.col("_order").desc()]).drop("_order")
-            _write(merged, staging_path, dynamic=False)
-            _write(spark.read.parquet(staging_path), table_path, dynamic=True)
+            # The merged buckets are staged in a folder of their own (the table cannot be
+            # overwritten while it is being read), then swapped in bucket by bucket.
+            staged = f"{staging_path}/batch-{int(batch_id):012d}-{uuid.uuid4().hex}"
+            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staged)
+            _write(spark.read.parquet(staged), table_path, dynamic=True)
         finally:
             changes.unpersist()
 
