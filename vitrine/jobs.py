@@ -323,14 +323,27 @@ def quality_suite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
-    """Monitor rows of one suite run per check date over the last week, then their history."""
+    """Monitor rows of one suite run per check date over the last week, then their history.
+
+    The detail layer does not depend on the check date (apart from load
+    times, which only the excluded freshness checks read), so it is built
+    and written once and the eight runs share it; only the windowed
+    summaries and marts are rebuilt per date.
+    """
     import datetime as dt
 
-    src = _src(spark, root)
-    days = [C.DEFAULT_AS_OF - dt.timedelta(days=i) for i in range(7, -1, -1)]
-    runs = [quality.quality_suite(refresh.build_all(src, d), d, with_freshness=False) for d in days]
     from vitrine.operators.checks import union_all
 
+    src = _src(spark, root)
+    wh = warehouse_dir(spark)
+    dwd = {name: sinks.checkpoint_frame(df, wh, f"anomaly_history_{name}")
+           for name, df in refresh.build_detail(src).items()}
+    runs = []
+    for i in range(7, -1, -1):
+        day = C.DEFAULT_AS_OF - dt.timedelta(days=i)
+        dws = refresh.build_summaries(dwd, day)
+        built = {**dwd, **dws, **refresh.build_marts(dwd, dws, day)}
+        runs.append(quality.quality_suite(built, day, with_freshness=False))
     return quality.anomaly_history(union_all(runs))
 
 
