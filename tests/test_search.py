@@ -71,7 +71,7 @@ def test_blocked_top_k_equals_brute_force(spark, metric, blocks):
     cdf = spark.createDataFrame(cands, "product_id bigint, embedding array<float>, category string")
     got = blocked_top_k(qdf, cdf, VectorScorer(metric=metric), query_columns=("category",),
                         candidate_columns=("category",), filters=(eq_filter("category", "category"),),
-                        query_blocks=blocks[0], candidate_blocks=blocks[1])
+                        query_blocks=blocks[0], candidate_blocks=blocks[1], materialize=blocks == (3, 4))
     got = sorted((r.query_id, r.rank, r.product_id, round(r.score, 9)) for r in got.collect())
     want = sorted((a, b, c, round(d, 9)) for a, b, c, d in _brute(queries, cands, metric))
     assert got == want
