@@ -4,10 +4,10 @@ Building starts from Spark ML's ``KMeans`` with the cosine distance and then
 runs Lloyd steps until the index obeys its laws: every vector sits in the
 list whose centroid is most similar (ties to the smaller list id), every list
 is non-empty, and each centroid is the unit-normalised mean of its members
-(within ``tol``).  Per step, vectors are assigned in an Arrow-batched
-``mapInPandas`` against the centroid matrix (``n_lists x dim`` floats, the
-only thing that reaches the driver) and member sums are a ``groupBy`` with
-map-side partial aggregation.
+(within ``tol``).  Each step is one pass: an Arrow-batched ``mapInPandas``
+assigns vectors against the centroid matrix and reduces each batch to
+per-list sums, which a ``groupBy`` adds up; only the ``n_lists x dim``
+matrix reaches the driver.
 
 Searching probes each query's ``n_probe`` most similar lists and scores
 their members exactly through ``blocked_top_k``, with the list id as the
@@ -102,17 +102,16 @@ def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedd
         cents = list_means(base, base.select(key, F.lit(0).alias("list_id")), key, vector, 1, dim)
 
     for _ in range(max_iter):
-        assignment = assign(base, key, vector, cents)
-        sizes = dict(assignment.groupBy("list_id").count().collect())
-        empty = [i for i in range(n) if sizes.get(i, 0) == 0]
+        sizes, new = lloyd_step(base, key, vector, cents)
+        empty = [i for i in range(n) if sizes[i] == 0]
         if empty:
             # Re-seed each empty list with one of the vectors farthest from its centroid.
+            assignment = assign(base, key, vector, cents)
             worst = assignment.orderBy(F.col("centroid_score").asc(), F.col(key).asc()).limit(len(empty))
             seeds = worst.join(base, key).select(vector).collect()
             for i, row in zip(empty, seeds):
                 cents[i] = np.asarray(row[0], dtype=np.float64)
             continue
-        new = list_means(base, assignment, key, vector, n, dim)
         moved = float(np.max(np.abs(new - cents)))
         cents = new
         if moved <= tol:
@@ -121,6 +120,45 @@ def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedd
     return cents, assignment
 
 
+def lloyd_step(df: DataFrame, key: str, vector: str, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: list sizes and the unit-normalised member means under the current centroids.
+
+    Each Arrow batch assigns its vectors and reduces them to per-list sums
+    (``n_lists x dim`` numbers), so the shuffle carries partial sums, not
+    vectors, and only the final ``n_lists x dim`` matrix reaches the driver.
+    """
+    ship_package(df.sparkSession)
+    cents = np.asarray(centroids, dtype=np.float64)
+    n, dim = cents.shape
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if b.empty:
+                continue
+            m = np.stack([np.asarray(v, dtype=np.float64) for v in b[vector]])
+            best = np.argmax(m @ cents.T, axis=1)
+            sums = np.zeros((n, dim))
+            np.add.at(sums, best, m)
+            counts = np.bincount(best, minlength=n)
+            lists = np.flatnonzero(counts)
+            yield pd.DataFrame({"list_id": lists.astype(np.int32), "members": counts[lists].astype(np.int64),
+                                "sums": [sums[i] for i in lists]})
+
+    parts = df.select(vector).mapInPandas(run, "list_id int, members bigint, sums array<double>")
+    totals = parts.groupBy("list_id").agg(
+        F.sum("members").alias("members"),
+        F.array(*[F.sum(F.col("sums")[d]) for d in range(dim)]).alias("sums"),
+    ).collect()
+    sizes = np.zeros(n, dtype=np.int64)
+    means = np.zeros((n, dim))
+    for r in totals:
+        sizes[r["list_id"]] = r["members"]
+        means[r["list_id"]] = np.asarray(r["sums"], dtype=np.float64)
+    norms = np.linalg.norm(means, axis=1, keepdims=True)
+    norms[norms == 0] = 1.0
+    return sizes, means / norms
+
+
 def centroid_table(spark, cents: np.ndarray) -> DataFrame:
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(cents)]
     return spark.createDataFrame(rows, "list_id int, centroid array<float>")
