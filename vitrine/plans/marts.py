@@ -216,8 +216,12 @@ def rfm_quantile_segments(rfm: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """Global top-k with a rank column: a distributed take-ordered, then a k-row window."""
+def leaderboard(df: DataFrame, order: list[Column], k: int = 20) -> DataFrame:
+    """Top k rows of any table under ``order``, with a rank from 1 (dashboard lists).
+
+    A distributed take-ordered (each partition keeps its k best, the driver
+    merges k per partition), then a window over those k rows only.
+    """
     top = df.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -234,7 +238,7 @@ def top_products(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFram
         )
     )
     order = [F.col("sale_amount").desc(), F.col("product_name"), F.col("brand"), F.col("category_1")]
-    return _ranked(g, order, k).select(
+    return leaderboard(g, order, k).select(
         "rank", "product_name", "brand", "category_1", "sale_amount", "sale_count", "order_count"
     )
 
@@ -269,7 +273,7 @@ def top_users(trade: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
         money(F.sum("total_amount")).alias("total_amount"),
         F.sum("order_count").cast("bigint").alias("order_count"),
     )
-    top = _ranked(per_user, [F.col("total_amount").desc(), F.col("user_id")], k)
+    top = leaderboard(per_user, [F.col("total_amount").desc(), F.col("user_id")], k)
     return top.join(users.select("user_id", "username"), "user_id", "left").select(
         "rank", "user_id", "username", "total_amount", "order_count"
     )
@@ -306,7 +310,7 @@ def catalog_stats(vectors: DataFrame, top_brands: int = 10) -> DataFrame:
 
 
 def portrait_leaderboard(portrait: DataFrame, k: int = 20) -> DataFrame:
-    top = _ranked(portrait, [F.col("rfm_score").desc(), F.col("user_id")], k)
+    top = leaderboard(portrait, [F.col("rfm_score").desc(), F.col("user_id")], k)
     return top.select("rank", "user_id", "username", "rfm_score", "user_type", "monetary")
 
 
