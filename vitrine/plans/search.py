@@ -238,6 +238,34 @@ def search_products_hybrid(requests: DataFrame, vectors: DataFrame) -> DataFrame
     return hybrid_leg(product_requests(requests), product_candidates(vectors))
 
 
+def _merge_legs(vec: DataFrame, kw: DataFrame, modes: DataFrame,
+                weights: tuple[float, float] = RRF_WEIGHTS, c: int = RRF_C) -> DataFrame:
+    """Final rows of every mode from one pass over both legs' hits.
+
+    A vector request has only vector hits and keeps their score, a keyword
+    request only keyword hits, a hybrid request gets the fused score.  One
+    ordering serves all three: score, then vector rank, then keyword rank,
+    then product id (for a single leg this is that leg's own order).
+    """
+    v = vec.select("query_id", "product_id", F.col("product_name").alias("_vn"), F.col("rank").alias("_vr"),
+                   F.col("score").alias("_vs"))
+    k = kw.select("query_id", "product_id", F.col("product_name").alias("_kn"), F.col("rank").alias("_kr"),
+                  F.col("score").alias("_ks"))
+    both = v.join(k, ["query_id", "product_id"], "full_outer").join(modes, "query_id")
+    rrf = (F.coalesce(weights[0] / (F.col("_vr") + c), F.lit(0.0))
+           + F.coalesce(weights[1] / (F.col("_kr") + c), F.lit(0.0)))
+    score = (F.when(F.col("_mode") == "vector", F.col("_vs"))
+             .when(F.col("_mode") == "keyword", F.col("_ks"))
+             .otherwise(rrf)).cast("double")
+    w = Window.partitionBy("query_id").orderBy(
+        F.col("score").desc(), F.col("_vr").asc_nulls_last(), F.col("_kr").asc_nulls_last(), F.col("product_id"))
+    out = both.withColumn("score", score).withColumn("rank", F.row_number().over(w).cast("int"))
+    return out.where(F.col("rank") <= F.col("top_k")).select(
+        "query_id", "rank", "product_id", F.coalesce("_vn", "_kn").alias("product_name"), "score",
+        F.col("_mode").alias("match_reason"),
+    )
+
+
 def product_search_batch(requests: DataFrame, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Answer each product request in its mode (null = vector); returns ``(hits, rejected)``.
 
@@ -247,10 +275,16 @@ def product_search_batch(requests: DataFrame, vectors: DataFrame) -> tuple[DataF
     products = requests.where(F.col("target") == "products").withColumn("_mode", mode)
     reqs = product_requests(products.drop("_mode")).withColumn("_mode", mode)
     cands = product_candidates(vectors)
-    vec = vector_leg(reqs.where(F.col("_mode") == "vector"), cands).withColumn("match_reason", F.lit("vector"))
-    kw = keyword_leg(reqs.where(F.col("_mode") == "keyword"), cands).withColumn("match_reason", F.lit("keyword"))
-    hyb = hybrid_leg(reqs.where(F.col("_mode") == "hybrid"), cands).drop("vector_rank", "keyword_rank")
-    hits = vec.unionByName(kw).unionByName(hyb)
+    # One vector join and one keyword join serve all modes: hybrid requests (valid for
+    # both legs) ask each leg for twice their k, the others for their own k.
+    hybrid = _keyword_requests(_vector_requests(reqs.where(F.col("_mode") == "hybrid")))
+    wide = hybrid.withColumn("top_k", F.col("top_k") * 2)
+    vec_all = vector_leg(reqs.where(F.col("_mode") == "vector").unionByName(wide), cands,
+                         max_k=2 * C.MAX_PRODUCT_K)
+    kw_all = keyword_leg(reqs.where(F.col("_mode") == "keyword").unionByName(wide), cands,
+                         max_k=2 * C.MAX_PRODUCT_K)
+    modes = reqs.select("query_id", "top_k", "_mode")
+    hits = _merge_legs(vec_all, kw_all, modes)
 
     has_vec = F.col("query_vector").isNotNull() & (F.size("query_vector") > 0)
     has_text = F.col("query").isNotNull() & F.length("query").between(1, C.MAX_QUERY_CHARS)
