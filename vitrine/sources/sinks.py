@@ -24,7 +24,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 APPEND_DIR = "parts"
 PARTITIONED_DIR = "data"
@@ -93,16 +92,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _writer(df: DataFrame, partition_by: Sequence[str] | None, sort_by: Sequence[str] | None):
-    """Parquet writer; partitioned tables are spread by (partition, hash bucket).
+    """Parquet writer; partitioned tables are rebalanced by their partition columns first.
 
-    Hashing every row into ``spark.sql.shuffle.partitions`` buckets within
-    its partition value keeps one large partition (a busy month) from
-    landing in a single task, while each task still writes few files.
+    The rebalance lets adaptive execution size the write tasks: a small
+    partition value (a quiet day) goes to one task and one file, a large one
+    (a busy month) is split over several tasks instead of landing in one.
     """
     if partition_by:
-        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets))
-        df = df.repartition(*partition_by, salt)
+        df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     w = df.write.format("parquet")

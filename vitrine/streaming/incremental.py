@@ -33,11 +33,13 @@ BATCH = "_batch"
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Dynamic partition overwrite; rows are rebalanced by partition first (adaptive execution keeps
+    a small day in one file and splits a large one), so a batch writes few files per day."""
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
