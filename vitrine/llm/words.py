@@ -18,6 +18,9 @@ BLOCK_BYTES = 1 << 17
 
 _is_space = np.zeros(256, bool)
 _is_space[list(SPACES)] = True
+_not_space = (~_is_space).astype(np.uint8)
+_kinds = _not_space * np.uint8(2)
+_kinds[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 1
 _byte_codes = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _word_codes = np.where(_is_space, np.uint64(0), _byte_codes)
 _lower = np.arange(256, dtype=np.uint8)
@@ -96,8 +99,12 @@ def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed(np.add.reduceat(codes, start - lo) + length.astype(np.uint64))
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split texts into words; ``lower`` turns A-Z into a-z first and nothing else."""
+def words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
+    """Split texts into words; ``lower`` turns A-Z into a-z first and nothing else.
+
+    With ``marks``, runs of letters and digits and runs of other characters are words of their own.
+    """
+    kinds = _kinds if marks else _not_space
     data, offsets = joined_bytes(texts)
     if lower:
         data = _lower[data]
@@ -108,10 +115,10 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
         while stop < len(data) and not _is_space[data[stop - 1]]:
             gap = np.flatnonzero(_is_space[data[stop:stop + BLOCK_BYTES]])
             stop = stop + int(gap[0]) + 1 if len(gap) else min(len(data), stop + BLOCK_BYTES)
-        inside = np.zeros(stop - at + 2, np.int8)
-        inside[1:-1] = ~_is_space[data[at:stop]]
-        edge = np.diff(inside)
-        start, end = np.flatnonzero(edge == 1) + at, np.flatnonzero(edge == -1) + at
+        kind = np.zeros(stop - at + 2, np.uint8)
+        kind[1:-1] = kinds[data[at:stop]]
+        edge = kind[1:] != kind[:-1]
+        start, end = np.flatnonzero(edge & (kind[1:] > 0)) + at, np.flatnonzero(edge & (kind[:-1] > 0)) + at
         if len(start):
             starts.append(start)
             ends.append(end)
