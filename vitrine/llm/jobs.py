@@ -9,9 +9,11 @@ from vitrine.llm.exact_duplicates import DigestIndex
 from vitrine.llm.languages import identify_languages, train_languages
 from vitrine.llm.mixing import document_sizes, mix, taken_words
 from vitrine.llm.near_duplicates import near_duplicates
+from vitrine.llm.pieces import Pieces, encode_texts
 from vitrine.llm.quality import score_quality, train_quality
 from vitrine.llm.secrets import KINDS, find_secrets
 from vitrine.llm.store import new_folder, written
+from vitrine.llm.word_repeats import remove_repeated_words
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +63,14 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix to target weights takes from every document."""
     return taken_words(*mix(written(document_sizes(_documents(spark, folder)), "sizes")))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with its three best segmentations."""
+    return encode_texts(_documents(spark, folder), Pieces.load())
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because an earlier one has their passage, and a digest of the rest."""
+    return remove_repeated_words(_documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
