@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.byte_repeats import remove_repeated_bytes
 from vitrine.llm.exact_duplicates import DigestIndex
 from vitrine.llm.languages import identify_languages, train_languages
 from vitrine.llm.mixing import document_sizes, mix, taken_words
@@ -74,3 +75,9 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document because an earlier one has their passage, and a digest of the rest."""
     return remove_repeated_words(_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document because their string occurs elsewhere, and a digest of the rest."""
+    return remove_repeated_bytes(_documents(spark, folder)).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

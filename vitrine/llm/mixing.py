@@ -134,11 +134,11 @@ def mixed_documents(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     ``n_chars``, where there is one, follows the text. A document read again has a row for each reading.
     """
     readings = pieces.groupBy("doc_id", "repeat").agg(
-        F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("taken_parts"), F.sum("n_words").alias("taken_words"))
+        F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("_taken_parts"), F.sum("n_words").alias("_taken_words")).drop("repeat")
     found = F.split(F.regexp_replace("text", f"^{SPACE}|{SPACE}$", ""), SPACE)
-    parts = documents.join(readings, "doc_id").withColumn("its_words", found)
-    text = F.when(F.size("its_words") == F.col("taken_words"), F.col("text")).otherwise(F.array_join(F.flatten(F.transform(
-        "taken_parts", lambda p: F.slice("its_words", (p.start + 1).cast("int"), p.n_words.cast("int")))), " "))
+    parts = documents.join(readings, "doc_id").withColumn("_its_words", found)
+    text = F.when(F.size("_its_words") == F.col("_taken_words"), F.col("text")).otherwise(F.array_join(F.flatten(F.transform(
+        "_taken_parts", lambda p: F.slice("_its_words", (p.start + 1).cast("int"), p.n_words.cast("int")))), " "))
     parts = parts.withColumn("text", text)
     if "n_chars" in documents.columns:
         parts = parts.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))

@@ -99,7 +99,7 @@ def _cut(texts: pa.Array, wanted: list) -> list[bytes]:
 
 def _first_documents(shard: pa.Table) -> pa.RecordBatch:
     """For each stretch, the smallest doc_id that has each of its windows."""
-    found = words(shard.column("piece").combine_chunks().cast(pa.string()) if shard.num_rows else pa.array([], pa.string()))
+    found = words(shard.column("piece").combine_chunks())
     count, doc = found.count, shard.column("doc_id").to_numpy()
     _, codes = np.unique(found.hash, return_inverse=True)
     # a separator ends each stretch

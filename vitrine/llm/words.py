@@ -21,8 +21,8 @@ _is_space[list(SPACES)] = True
 _not_space = (~_is_space).astype(np.uint8)
 _kinds = _not_space * np.uint8(2)
 _kinds[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 1
-_byte_codes = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_word_codes = np.where(_is_space, np.uint64(0), _byte_codes)
+BYTE_CODES = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_word_codes = np.where(_is_space, np.uint64(0), BYTE_CODES)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
@@ -37,13 +37,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
 
-_POWERS = _powers(0x9E3779B97F4A7C15, 4096)
+_POWERS = powers(0x9E3779B97F4A7C15, 4096)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -61,8 +61,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 2
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, a line feed after each, and the n + 1 offsets of the texts."""
-    text = lambda x: pa.scalar(x, pa.large_string())
-    ended = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), text("")), text(""), text("\n"))
+    text = lambda x: pa.scalar(x, pa.large_binary())
+    ended = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), text(b"")), text(b""), text(b"\n"))
     offsets = np.frombuffer(ended.buffers()[1], np.int64)[ended.offset:ended.offset + len(ended) + 1]
     data = np.frombuffer(ended.buffers()[2], np.uint8) if ended.buffers()[2] else np.zeros(0, np.uint8)
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
@@ -89,7 +89,7 @@ def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     length = end - start
     longest = int(length.max())
     if longest > len(_POWERS):
-        _POWERS = _powers(0x9E3779B97F4A7C15, 2 * longest)
+        _POWERS = powers(0x9E3779B97F4A7C15, 2 * longest)
     lo = int(start[0])
     span = int(end[-1]) - lo
     place = np.arange(span)
