@@ -60,10 +60,8 @@ def price_band(price: str | Column) -> Column:
 
 
 def round_half_up(col: Column, places: int, precision: int = 18) -> Column:
-    """Round a decimal half up to ``places`` (Spark's ``round`` is HALF_UP on decimals)."""
-    return F.round(col.cast(f"decimal({precision + 4},{places + 4})"), places).cast(
-        f"decimal({precision},{places})"
-    )
+    """Round an exact decimal half up to ``places``, once (Spark's ``round`` is HALF_UP on decimals)."""
+    return F.round(col, places).cast(f"decimal({precision},{places})")
 
 
 def money(col: Column, precision: int = 18) -> Column:

@@ -8,9 +8,12 @@ the result as a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
+from vitrine.functions.columns import in_window
 from vitrine.operators import versions
 from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, stores, summaries, vectors
 from vitrine.session import use_utc, warehouse_dir
@@ -74,16 +77,21 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 # Summaries -------------------------------------------------------------------
 
+def _daily(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the recent window of a daily summary."""
+    return sinks.replace_where(df, warehouse_dir(spark), name, in_window("dt", C.DEFAULT_AS_OF, 30), partition_by=["dt"])
+
+
 def trade_user_1d(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     df = summaries.trade_user_1d(_fact(src))
-    return sinks.replace_partitions(df, warehouse_dir(spark), "trade_user_1d", partition_by=["dt"])
+    return _daily(spark, df, "trade_user_1d")
 
 
 def product_sale_1d(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     df = summaries.product_sale_1d(_fact(src))
-    return sinks.replace_partitions(df, warehouse_dir(spark), "product_sale_1d", partition_by=["dt"])
+    return _daily(spark, df, "product_sale_1d")
 
 
 def gmv_1d(spark: SparkSession, root: str) -> DataFrame:
@@ -248,9 +256,15 @@ def retain_served_recs_30d(spark: SparkSession, root: str) -> DataFrame:
     return _retained(spark, df, "served_recs", ["user_id", "product_id", "recommend_time"])
 
 
+def _maintain_chunks(spark: SparkSession, root: str, change, cols: list[str]) -> DataFrame:
+    """Apply ``change`` to the live chunk store; returns its outcome for the chunks of the source table."""
+    src = _src(spark, root)
+    sinks.replace_table(change(_chunk_store(spark, src)), warehouse_dir(spark), "doc_chunks")
+    return change(src.doc_chunks).select(*cols)
+
+
 def retain_doc_chunks_6m(spark: SparkSession, root: str) -> DataFrame:
-    df = stores.retain_doc_chunks(_src(spark, root).doc_chunks)
-    return _retained(spark, df, "doc_chunks", ["doc_id", "chunk_id", "version", "created_at"])
+    return _maintain_chunks(spark, root, stores.retain_doc_chunks, ["doc_id", "chunk_id", "version", "created_at"])
 
 
 def retain_behavior_fact_6m(spark: SparkSession, root: str) -> DataFrame:
@@ -269,9 +283,8 @@ def _empty_content_ids(docs: DataFrame) -> DataFrame:
 
 
 def soft_delete_documents(spark: SparkSession, root: str) -> DataFrame:
-    docs = _src(spark, root).doc_chunks
-    df = stores.soft_delete(docs, _empty_content_ids(docs))
-    return _retained(spark, df, "doc_chunks", ["doc_id", "chunk_id", "version", "is_deleted"])
+    return _maintain_chunks(spark, root, lambda docs: stores.soft_delete(docs, _empty_content_ids(docs)),
+                            ["doc_id", "chunk_id", "version", "is_deleted"])
 
 
 def lookup_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +343,6 @@ def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
     and written once and the eight runs share it; only the windowed
     summaries and marts are rebuilt per date.
     """
-    import datetime as dt
 
     from vitrine.operators.checks import union_all
 
@@ -453,7 +465,7 @@ def batch_import_documents(spark: SparkSession, root: str) -> DataFrame:
     sinks.replace_table(quarantine, wh, "import_quarantine")
     sinks.replace_table(documents.validation_counts(validated), wh, "import_validation_counts")
     written = sinks.checkpoint_frame(chunks, wh, "import_chunks")
-    sinks.append_table(written, wh, "imported_chunks")
+    sinks.replace_table(_chunk_store(spark, src).unionByName(written, allowMissingColumns=True), wh, "doc_chunks")
     return written
 
 
@@ -553,7 +565,8 @@ def embed_cached(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse_dir(spark)
     cache = sinks.read_table(spark, wh, "query_vector_cache") if sinks.table_exists(spark, wh, "query_vector_cache") \
         else None
-    rows, new_cache = vectors.embed_cached(src.search_requests.select("query_id", "query"), cache)
+    rows, new_cache = vectors.embed_cached(src.search_requests.select("query_id", "query"), cache,
+                                          now=dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
     rows = sinks.checkpoint_frame(rows, wh, "embed_cached_rows")
     sinks.replace_table(new_cache, wh, "query_vector_cache")
     return rows

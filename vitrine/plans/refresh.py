@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import constants as C
+from vitrine.functions.columns import in_window
 from vitrine.plans import detail, marts, quality, recommend, summaries
 from vitrine.sources import sinks
 from vitrine.sources.tables import Sources
@@ -80,9 +81,10 @@ def write_detail(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame
     return out
 
 
-def write_summaries(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write the daily summaries, replacing only the dates of the refreshed window."""
-    return {name: sinks.replace_partitions(df, root, name, partition_by=["dt"]) for name, df in tables.items()}
+def write_summaries(tables: dict[str, DataFrame], root: str, as_of=C.DEFAULT_AS_OF, days: int = 30) -> dict[str, DataFrame]:
+    """Write the daily summaries, replacing all dates of the refreshed window and no others."""
+    return {name: sinks.replace_where(df, root, name, in_window("dt", as_of, days), partition_by=["dt"])
+            for name, df in tables.items()}
 
 
 def write_marts(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -112,7 +114,7 @@ def refresh(src: Sources, root: str, as_of=C.DEFAULT_AS_OF, layers: str = "full"
     else:
         dwd = _read(spark, root, ["dim_user", "dim_product", "fact_order_detail", "fact_user_behavior"])
     if layers in ("full", "dws"):
-        dws_all = write_summaries(build_summaries(dwd, as_of, load_time), root)
+        dws_all = write_summaries(build_summaries(dwd, as_of, load_time), root, as_of)
         dws = {n: df.where(_window_dates(as_of)) for n, df in dws_all.items()}
         written += [("dws", n, df) for n, df in dws.items()]
     else:
@@ -139,6 +141,5 @@ def refresh(src: Sources, root: str, as_of=C.DEFAULT_AS_OF, layers: str = "full"
 
 
 def _window_dates(as_of, days: int = 30):
-    from vitrine.functions.columns import in_window
 
     return in_window("dt", as_of, days)

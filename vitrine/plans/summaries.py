@@ -32,7 +32,8 @@ def trade_user_1d(fact: DataFrame, as_of=C.DEFAULT_AS_OF, days: int | None = 30,
             F.count_if(paid).alias("payment_count"),
             money(F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0))).alias("total_amount"),
             F.countDistinct("product_id").alias("product_count"),
-            round_half_up(F.coalesce(F.avg(F.when(paid, F.col("price"))), F.lit(0)), 2, 10).alias("avg_price"),
+            F.coalesce(round_half_up(F.try_divide(
+                F.sum(F.when(paid, F.col("price"))), F.count(F.when(paid, F.col("price")))), 2, 10), F.lit(0).cast("decimal(10,2)")).alias("avg_price"),
         )
         .select("user_id", "dt", "order_count", "payment_count", "total_amount", "product_count",
                 "avg_price", _update_time(as_of, load_time))

@@ -185,7 +185,7 @@ def profile_recommend(profiles: DataFrame, users: DataFrame, fact: DataFrame, ve
     t = lit_ts(load_time or run_instant(C.DEFAULT_AS_OF))
     bought = fact.where(is_paid()).select("user_id", "product_id").distinct()
     n_bought = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    live = users.where(F.coalesce(F.col("is_deleted"), F.lit(0)) == 0).select("user_id")
+    live = users.where("is_active = 1").select("user_id")
     buyers = query_vectors(profiles.join(live, "user_id", "left_semi"), "profile_text", encoder, "query_vector")
     buyers = buyers.join(n_bought, "user_id", "left").withColumn("top_k", (F.lit(k) + F.coalesce("_n", F.lit(0)))
                                                                    .cast("int"))

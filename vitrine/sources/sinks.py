@@ -1,16 +1,12 @@
 """Writing warehouse tables so that readers never see a half-written table.
 
-A table is a folder ``{root}/{name}`` in one of three layouts:
+A table is a folder ``{root}/{name}`` in one of two layouts:
 
-- **versioned** (``replace_table``): every write is a complete new folder
+- **versioned** (``replace_table``, ``replace_where``): every write is a complete new folder
   ``v-{millis}-{id}``; Spark's commit protocol marks it with ``_SUCCESS`` only
   when the whole job has committed, and readers take the newest marked
   folder, so a failed write leaves the previous version live.  Nothing is
   deleted; pruning old versions is a retention decision for the operator.
-- **partitioned** (``replace_partitions``): large date-partitioned tables
-  under ``data``, where a run overwrites only the partitions present in its
-  rows (dynamic partition overwrite), so a 30-day refresh rewrites 31 date
-  folders, not the history.
 - **appended** (``append_table``): immutable part folders under ``parts``.
 
 All file operations go through the Hadoop FileSystem API, so the same code
@@ -23,10 +19,9 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 APPEND_DIR = "parts"
-PARTITIONED_DIR = "data"
 VERSION_PREFIX = "v-"
 COMMITTED = "_SUCCESS"
 
@@ -66,8 +61,6 @@ def _latest_version(spark: SparkSession, table_dir: str) -> str | None:
 def _layout(spark: SparkSession, table_dir: str) -> str | None:
     if _exists(spark, f"{table_dir}/{APPEND_DIR}"):
         return APPEND_DIR
-    if _exists(spark, f"{table_dir}/{PARTITIONED_DIR}/{COMMITTED}"):
-        return PARTITIONED_DIR
     return _latest_version(spark, table_dir)
 
 
@@ -120,26 +113,32 @@ def replace_table(
     table_dir = _table_dir(root, name)
     version = f"{VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex}"
     _writer(df, partition_by, sort_by).mode("errorifexists").save(f"{table_dir}/{version}")
-    return spark.read.parquet(f"{table_dir}/{version}")
+    return _typed(spark, f"{table_dir}/{version}", df)
 
 
-def replace_partitions(
+def _typed(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Read what was written of ``df`` with its own schema, which an empty table has too."""
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_where(
     df: DataFrame,
     root: str,
     name: str,
-    partition_by: Sequence[str],
-    sort_by: Sequence[str] | None = None,
+    replaced: Column,
+    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Overwrite only the partitions of ``name`` that ``df`` holds rows for."""
+    """Replace the rows of ``name`` that meet ``replaced`` by ``df``; returns those rows as written.
+
+    Dates of a window that have no rows any more are cleared too. The table is written as a
+    new version, so a write that stops half-way leaves the old rows live.
+    """
     spark = df.sparkSession
-    path = f"{_table_dir(root, name)}/{PARTITIONED_DIR}"
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        _writer(df, partition_by, sort_by).mode("overwrite").save(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(path)
+    whole = df
+    if table_exists(spark, root, name):
+        before = spark.read.schema(df.schema).parquet(current_path(spark, root, name)).select(*df.columns)
+        whole = df.unionByName(before.where(~replaced))
+    return replace_table(whole, root, name, partition_by=partition_by).where(replaced)
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:

@@ -25,7 +25,8 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     """File stream over one source table (oldest files first)."""
     path = source_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    # files of any age count: a late delivery may be dated long before the newest file
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_dir(spark, path):
