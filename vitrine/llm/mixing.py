@@ -100,7 +100,7 @@ def mix(sizes: DataFrame, block_words: int = 256, shard_blocks: int = 1024, seed
     run = 4096
     # slots are made after their runs are dealt out, as one source may own most of them
     runs = (counts.where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(slots - 1) div {run}"))))
-            .repartition("source_no", "run"))
+            .repartition(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run"))
     slot, in_full = F.col("slot"), F.col("slot") < F.col("whole")
     place = F.pmod(slot, "n_blocks")
     # the last reading takes a short last block only after all others, so that targets are met to the word
@@ -112,7 +112,8 @@ def mix(sizes: DataFrame, block_words: int = 256, shard_blocks: int = 1024, seed
                      F.expr("slot div n_blocks").cast("int").alias("repeat"),
                      permuted(slot + F.col("above"), F.col("all_slots"), F.lit(seed).cast("long")).alias("at"),
                      F.when(in_full, block_words).otherwise(F.col("left") - (slot - F.col("whole")) * block_words).alias("most")))
-    pieces = (slots.join(blocks, ["source_no", "block"])
+    # both sides grow with the documents, whatever the few rows that slots are made from suggest
+    pieces = (slots.hint("merge").join(blocks, ["source_no", "block"])
               .withColumn("n_words", F.least("n_words", F.col("most") - F.col("ahead")))
               .where("n_words > 0")
               .select(F.expr(f"at div {shard_blocks}").alias("shard"), F.pmod("at", F.lit(shard_blocks)).alias("place"),

@@ -74,16 +74,20 @@ def train_quality(labelled: DataFrame, most_examples: int = 12_000, passes: int
                   alpha: float = 0.1, beta: float = 1.0, l1: float = 0.01, l2: float = 1.0) -> bytes:
     """Fit the weights on ``doc_id``, ``text`` and ``label`` (0 or 1).
 
-    Rows without a label are left out. The fit takes a sample of ``most_examples`` rows at
-    most, chosen by a hash of ``doc_id``: its one task holds no more, however large the table
-    is. Without examples all weights are zero.
+    Rows without a label are left out. The fit takes a sample of about
+    ``most_examples`` rows, chosen by a hash of ``doc_id``: its one task holds no more, however
+    large the table is. Without examples all weights are zero.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where("label is not null")
-    sample = (rows.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples))
+    spread = F.xxhash64("doc_id")
+    share = most_examples / max(1, rows.select("doc_id").count())
+    sample = (rows.where(F.pmod(spread, F.lit(1_000_000)) < share * 1_000_000)
+              .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+              .repartition(1).sortWithinPartitions(spread, "doc_id"))
     train = lambda batches: _train(batches, passes, alpha, beta, l1, l2)
-    return bytes(sample.coalesce(1).mapInArrow(train, "weights binary").first()[0])
+    fitted = sample.mapInArrow(train, "weights binary").first()
+    return bytes(fitted[0]) if fitted else bytes(8 * ((1 << WEIGHTS_BITS) + 1))
 
 
 def score_quality(documents: DataFrame, weights: bytes) -> DataFrame:
