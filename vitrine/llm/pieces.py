@@ -3,8 +3,9 @@
 The pieces that match a text form a lattice. A forward Viterbi pass gives the best score
 up to every place; a backward A* search from the end uses those scores as its exact
 heuristic and so meets the segmentations from best to worst. No piece reaches over the
-beginning of a run of spaces or over a line feed, so a text is a row of units with
-lattices of their own, and equal units are searched once.
+beginning of a run of spaces or over a line feed, and in most models none holds both letters
+and other characters. So a text is a row of units with lattices of their own, and equal
+units are searched once.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,8 +26,10 @@ from vitrine.session import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
+_LETTERS_APART = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w \n])+)|\n| +")
 _BYTE_PENALTY = 10.0
 _MOST_CACHED = 200_000
+_LONGEST_CACHED = 64
 
 
 class Pieces:
@@ -33,7 +37,11 @@ class Pieces:
 
     def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int]):
         self.texts, self.bytes = texts, bytes_
-        self.longest = max(map(len, texts), default=1)
+        self.unit = _LETTERS_APART if all(map(_LETTERS_APART.fullmatch, texts)) else _UNIT
+        self.matches = ahocorasick.Automaton()
+        for text, (i, score) in texts.items():
+            self.matches.add_word(text, (len(text), score, (i,)))
+        self.matches.make_automaton()
         self.byte_score = min((score for _, score in texts.values()), default=0.0) - _BYTE_PENALTY
 
     @classmethod
@@ -51,28 +59,40 @@ class Pieces:
         return cls(texts, bytes_)
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a unit: score and piece ids, best first; equal scores by ids."""
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(unit) + 1)]
-        best = [0.0] + [-np.inf] * len(unit)
-        for start in range(len(unit)):
-            for end in range(start + 1, min(len(unit), start + self.longest) + 1):
-                if piece := self.texts.get(unit[start:end]):
-                    arcs[end].append((start, piece[1], (piece[0],)))
-                    best[end] = max(best[end], best[start] + piece[1])
-            if unit[start] not in self.texts:
-                ids = tuple(self.bytes[b] for b in unit[start].encode("utf-8", "surrogatepass"))
-                score = self.byte_score * len(ids)
-                arcs[start + 1].append((start, score, ids))
-                best[start + 1] = max(best[start + 1], best[start] + score)
+        """The ``n`` best segmentations of a unit: score and piece ids, best first.
+
+        Of the arcs into a place, the search takes the best and queues only the next one, with
+        the score of the best whole segmentation that uses it.
+        """
+        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(unit) + 1)]
+        for last, piece in self.matches.iter(unit) if self.texts else ():
+            into[last + 1].append(piece)
+        best, arcs = [0.0], [[]]
+        for end, character in enumerate(unit, 1):
+            if character not in self.texts:
+                ids = tuple(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
+                into[end].append((1, self.byte_score * len(ids), ids))
+            arcs.append(sorted([(-best[end - size] - score, end - size, score, ids) for size, score, ids in into[end]]))
+            best.append(-arcs[end][0][0])
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue: list[tuple[float, tuple[int, ...], int, float]] = [(-best[-1], (), len(unit), 0.0)]
+        queued = 0
+        queue: list[tuple[float, int, int, int, float, tuple]] = [(0.0, queued, len(unit), 0, 0.0, ())]
         while queue and len(found) < n:
-            _, ids, end, behind = heapq.heappop(queue)
-            if not end:
-                found.append((behind, ids))
-                continue
-            for start, score, own in arcs[end]:
-                heapq.heappush(queue, (-(best[start] + score + behind), own + ids, start, score + behind))
+            _, _, end, rank, behind, path = heapq.heappop(queue)
+            while end:
+                ways = arcs[end]
+                if rank + 1 < len(ways):
+                    queued += 1
+                    heapq.heappush(queue, (ways[rank + 1][0] - behind, queued, end, rank + 1, behind, path))
+                _, end, score, own = ways[rank]
+                behind += score
+                path = (own, path)
+                rank = 0
+            ids: list[int] = []
+            while path:
+                own, path = path
+                ids += own
+            found.append((behind, tuple(ids)))
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -93,7 +113,9 @@ class _Units(dict):
             self.clear()
         found = self.pieces.n_best(unit, self.n)
         second = found[0][0] - found[1][0] if len(found) > 1 else np.inf
-        self[unit] = entry = (found[0][1], found[0][0], second, found)
+        entry = (found[0][1], found[0][0], second, found)
+        if len(unit) <= _LONGEST_CACHED:
+            self[unit] = entry
         return entry
 
 
@@ -150,7 +172,7 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
             for part in slices(batch, most_bytes=2 << 20):
                 ids, sizes, scores, others, restored = [], [0], [], [], []
                 for text in part.column("text").to_pylist():
-                    entries = [units[u] for u in _UNIT.findall(" " + text)] if text else []
+                    entries = [units[u] for u in own.unit.findall(" " + text)] if text else []
                     best = np.fromiter(chain.from_iterable(e[0] for e in entries), np.int32)
                     ids.append(best)
                     sizes.append(len(best))
