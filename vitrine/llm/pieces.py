@@ -11,10 +11,12 @@ units are searched once.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -64,16 +66,21 @@ class Pieces:
         Of the arcs into a place, the search takes the best and queues only the next one, with
         the score of the best whole segmentation that uses it.
         """
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(unit) + 1)]
-        for last, piece in self.matches.iter(unit) if self.texts else ():
-            into[last + 1].append(piece)
-        best, arcs = [0.0], [[]]
-        for end, character in enumerate(unit, 1):
-            if character not in self.texts:
-                ids = tuple(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
-                into[end].append((1, self.byte_score * len(ids), ids))
-            arcs.append(sorted([(-best[end - size] - score, end - size, score, ids) for size, score, ids in into[end]]))
-            best.append(-arcs[end][0][0])
+        matches = list(self.matches.iter(unit)) if self.texts else []
+        if not self.texts.keys() >= set(unit):
+            for last, character in enumerate(unit):
+                if character not in self.texts:
+                    ids = tuple(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
+                    matches.append((last, (1, self.byte_score * len(ids), ids)))
+            matches.sort(key=itemgetter(0))
+        best = [0.0] + [-math.inf] * len(unit)
+        arcs: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in best]
+        for last, (size, score, ids) in matches:
+            start = last + 1 - size
+            total = best[start] + score
+            arcs[last + 1].append((-total, start, score, ids))
+            if total > best[last + 1]:
+                best[last + 1] = total
         found: list[tuple[float, tuple[int, ...]]] = []
         queued = 0
         queue: list[tuple[float, int, int, int, float, tuple]] = [(0.0, queued, len(unit), 0, 0.0, ())]
@@ -81,6 +88,8 @@ class Pieces:
             _, _, end, rank, behind, path = heapq.heappop(queue)
             while end:
                 ways = arcs[end]
+                if len(ways) > 1 and not rank:
+                    ways.sort()
                 if rank + 1 < len(ways):
                     queued += 1
                     heapq.heappush(queue, (ways[rank + 1][0] - behind, queued, end, rank + 1, behind, path))
