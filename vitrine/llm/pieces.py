@@ -14,9 +14,10 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from operator import itemgetter
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -30,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _LETTERS_APART = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w \n])+)|\n| +")
 _BYTE_PENALTY = 10.0
-_MOST_CACHED = 200_000
+_MOST_CACHED = 400_000
 _LONGEST_CACHED = 64
 
 
@@ -60,12 +61,8 @@ class Pieces:
                 texts[model.id_to_piece(i).replace("▁", " ")] = (i, model.get_score(i))
         return cls(texts, bytes_)
 
-    def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a unit: score and piece ids, best first.
-
-        Of the arcs into a place, the search takes the best and queues only the next one, with
-        the score of the best whole segmentation that uses it.
-        """
+    def _arcs(self, unit: str) -> list[tuple[int, tuple[int, float, tuple[int, ...]]]]:
+        """The lattice of a unit by last character: length, score and ids of each piece; bytes where none fits."""
         matches = list(self.matches.iter(unit)) if self.texts else []
         if not self.texts.keys() >= set(unit):
             for last, character in enumerate(unit):
@@ -73,9 +70,42 @@ class Pieces:
                     ids = tuple(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
                     matches.append((last, (1, self.byte_score * len(ids), ids)))
             matches.sort(key=itemgetter(0))
+        return matches
+
+    def best(self, unit: str) -> tuple[tuple[int, ...], float, float]:
+        """Ids and score of the best segmentation of a unit, and how much lower the second best scores.
+
+        The second best leaves the best one at a single place, by the next best way to get there.
+        """
+        first = [0.0] + [-math.inf] * len(unit)
+        second = [-math.inf] * len(first)
+        came: list[tuple[int, tuple[int, ...]]] = [(0, ())] * len(first)
+        for last, (size, score, ids) in self._arcs(unit):
+            end = last + 1
+            total = first[end - size] + score
+            if total > first[end]:
+                second[end] = first[end]
+                first[end] = total
+                came[end] = end - size, ids
+            elif total > second[end]:
+                second[end] = total
+        end, path, loss = len(unit), (), math.inf
+        while end:
+            if first[end] - second[end] < loss:
+                loss = first[end] - second[end]
+            end, ids = came[end]
+            path = ids + path
+        return path, first[-1], loss
+
+    def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` best segmentations of a unit: score and piece ids, best first.
+
+        Of the arcs into a place, the search takes the best and queues only the next one, with
+        the score of the best whole segmentation that uses it.
+        """
         best = [0.0] + [-math.inf] * len(unit)
         arcs: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in best]
-        for last, (size, score, ids) in matches:
+        for last, (size, score, ids) in self._arcs(unit):
             start = last + 1 - size
             total = best[start] + score
             arcs[last + 1].append((-total, start, score, ids))
@@ -112,49 +142,48 @@ class Pieces:
 
 
 class _Units(dict):
-    """The n best segmentations of units, searched when first met: ids of the best, its score, all."""
+    """Results of ``search`` for units, found when first met."""
 
-    def __init__(self, pieces: Pieces, n: int):
-        self.pieces, self.n = pieces, n
+    def __init__(self, search: Callable[[str], Any]):
+        self.search = search
 
     def __missing__(self, unit: str):
         if len(self) >= _MOST_CACHED:
             self.clear()
-        found = self.pieces.n_best(unit, self.n)
-        second = found[0][0] - found[1][0] if len(found) > 1 else np.inf
-        entry = (found[0][1], found[0][0], second, found)
+        found = self.search(unit)
         if len(unit) <= _LONGEST_CACHED:
-            self[unit] = entry
-        return entry
+            self[unit] = found
+        return found
 
 
-def _alternatives(entries: list, n: int) -> list[tuple[float, list[tuple[int, int, list[int]]]]]:
+def _alternatives(units: list[str], entries: list, ways_of: _Units, n: int) -> list[tuple[float, list[tuple[int, int, list[int]]]]]:
     """The second to n-th best segmentation of a text: score, and what they change in the best one.
 
     Each change replaces the pieces from a first to before a last place. Only the n - 1
-    units with the least loss can change; their choices are searched from best to worst.
+    units with the least loss can change; only their n best segmentations (``ways_of``) are
+    searched, and their choices are tried from best to worst.
     """
-    loss = np.fromiter((e[2] for e in entries), float, len(entries))
-    units = sorted(np.argsort(loss, kind="stable")[:n - 1].tolist())
-    units = [u for u in units if np.isfinite(loss[u])]
+    loss = np.fromiter(map(itemgetter(2), entries), float, len(entries))
+    places = sorted(np.argsort(loss, kind="stable")[:n - 1].tolist())
+    places = [u for u in places if np.isfinite(loss[u])]
+    ways = [ways_of[units[u]] for u in places]
     total = sum(e[1] for e in entries)
-    queue, seen, found = [(0.0, (0,) * len(units))], set(), []
+    queue, seen, found = [(0.0, (0,) * len(places))], set(), []
     while queue and len(found) < n:
         lost, choice = heapq.heappop(queue)
         if choice in seen:
             continue
         seen.add(choice)
         found.append((lost, choice))
-        for k, u in enumerate(units):
-            ways = entries[u][3]
-            if choice[k] + 1 < len(ways):
-                step = ways[choice[k]][0] - ways[choice[k] + 1][0]
+        for k, own in enumerate(ways):
+            if choice[k] + 1 < len(own):
+                step = own[choice[k]][0] - own[choice[k] + 1][0]
                 heapq.heappush(queue, (lost + step, (*choice[:k], choice[k] + 1, *choice[k + 1:])))
     if len(found) < 2:
         return []
     ends = np.cumsum(np.fromiter((len(e[0]) for e in entries), int, len(entries)))
-    return [(total - lost, [(int(ends[u]) - len(entries[u][0]), int(ends[u]), list(entries[u][3][c][1]))
-                            for u, c in zip(units, choice) if c]) for lost, choice in found[1:]]
+    return [(total - lost, [(int(ends[u]) - len(entries[u][0]), int(ends[u]), list(own[c][1]))
+                            for u, own, c in zip(places, ways, choice) if c]) for lost, choice in found[1:]]
 
 
 _CHANGE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("pieces", pa.list_(pa.int32()))])
@@ -176,18 +205,19 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pieces(*shared.value)
-        units = _Units(own, n_best)
+        best_of, ways_of = _Units(own.best), _Units(lambda unit: own.n_best(unit, n_best))
         for batch in batches:
             for part in slices(batch, most_bytes=2 << 20):
                 ids, sizes, scores, others, restored = [], [0], [], [], []
                 for text in part.column("text").to_pylist():
-                    entries = [units[u] for u in own.unit.findall(" " + text)] if text else []
-                    best = np.fromiter(chain.from_iterable(e[0] for e in entries), np.int32)
+                    units = own.unit.findall(" " + text) if text else []
+                    entries = [best_of[u] for u in units]
+                    best = np.fromiter(chain.from_iterable(map(itemgetter(0), entries)), np.int32)
                     ids.append(best)
                     sizes.append(len(best))
-                    scores.append(sum(e[1] for e in entries))
+                    scores.append(sum(map(itemgetter(1), entries)))
                     others.append([{"score": s, "changes": [dict(zip(("first", "last", "pieces"), c)) for c in changes]}
-                                   for s, changes in (_alternatives(entries, n_best) if entries else [])])
+                                   for s, changes in (_alternatives(units, entries, ways_of, n_best) if units else [])])
                     restored.append(own.decode(best.tolist()) == (text or ""))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"),
