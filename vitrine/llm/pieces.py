@@ -14,10 +14,10 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Iterator
 from itertools import chain
 from operator import itemgetter
-from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -31,8 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _LETTERS_APART = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w \n])+)|\n| +")
 _BYTE_PENALTY = 10.0
-_MOST_CACHED = 400_000
-_LONGEST_CACHED = 64
+_MOST_KEPT = 2_000_000
 
 
 class Pieces:
@@ -40,6 +39,7 @@ class Pieces:
 
     def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int]):
         self.texts, self.bytes = texts, bytes_
+        self.characters = {text for text in texts if len(text) == 1}
         self.unit = _LETTERS_APART if all(map(_LETTERS_APART.fullmatch, texts)) else _UNIT
         self.matches = ahocorasick.Automaton()
         for text, (i, score) in texts.items():
@@ -64,9 +64,9 @@ class Pieces:
     def _arcs(self, unit: str) -> list[tuple[int, tuple[int, float, tuple[int, ...]]]]:
         """The lattice of a unit by last character: length, score and ids of each piece; bytes where none fits."""
         matches = list(self.matches.iter(unit)) if self.texts else []
-        if not self.texts.keys() >= set(unit):
+        if not self.characters.issuperset(unit):
             for last, character in enumerate(unit):
-                if character not in self.texts:
+                if character not in self.characters:
                     ids = tuple(self.bytes[b] for b in character.encode("utf-8", "surrogatepass"))
                     matches.append((last, (1, self.byte_score * len(ids), ids)))
             matches.sort(key=itemgetter(0))
@@ -142,32 +142,38 @@ class Pieces:
 
 
 class _Units(dict):
-    """Results of ``search`` for units, found when first met."""
+    """Numbers of units, with the best segmentation of each in flat arrays, found when first met."""
 
-    def __init__(self, search: Callable[[str], Any]):
-        self.search = search
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self.forget()
 
-    def __missing__(self, unit: str):
-        if len(self) >= _MOST_CACHED:
-            self.clear()
-        found = self.search(unit)
-        if len(unit) <= _LONGEST_CACHED:
-            self[unit] = found
-        return found
+    def forget(self) -> None:
+        self.clear()
+        self.ids, self.ends = array("i"), array("q", [0])
+        self.scores, self.losses = array("d"), array("d")
+
+    def __missing__(self, unit: str) -> int:
+        ids, score, loss = self.pieces.best(unit)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self.scores.append(score)
+        self.losses.append(loss)
+        number = self[unit] = len(self)
+        return number
 
 
-def _alternatives(units: list[str], entries: list, ways_of: _Units, n: int) -> list[tuple[float, list[tuple[int, int, list[int]]]]]:
+def _alternatives(units: list[str], loss: np.ndarray, bounds: np.ndarray, total: float, pieces: Pieces, n: int) -> list[dict]:
     """The second to n-th best segmentation of a text: score, and what they change in the best one.
 
-    Each change replaces the pieces from a first to before a last place. Only the n - 1
-    units with the least loss can change; only their n best segmentations (``ways_of``) are
-    searched, and their choices are tried from best to worst.
+    ``loss`` tells how much each unit's second best segmentation scores below its best, and ``bounds``
+    where each unit's pieces begin, and the last one's end. Each change replaces the pieces from a
+    first to before a last place. Only the n - 1 units with the least loss can change; their n best
+    segmentations are searched, and choices among them are tried from best to worst.
     """
-    loss = np.fromiter(map(itemgetter(2), entries), float, len(entries))
     places = sorted(np.argsort(loss, kind="stable")[:n - 1].tolist())
     places = [u for u in places if np.isfinite(loss[u])]
-    ways = [ways_of[units[u]] for u in places]
-    total = sum(e[1] for e in entries)
+    ways = [pieces.n_best(units[u], n) for u in places]
     queue, seen, found = [(0.0, (0,) * len(places))], set(), []
     while queue and len(found) < n:
         lost, choice = heapq.heappop(queue)
@@ -179,11 +185,26 @@ def _alternatives(units: list[str], entries: list, ways_of: _Units, n: int) -> l
             if choice[k] + 1 < len(own):
                 step = own[choice[k]][0] - own[choice[k] + 1][0]
                 heapq.heappush(queue, (lost + step, (*choice[:k], choice[k] + 1, *choice[k + 1:])))
-    if len(found) < 2:
-        return []
-    ends = np.cumsum(np.fromiter((len(e[0]) for e in entries), int, len(entries)))
-    return [(total - lost, [(int(ends[u]) - len(entries[u][0]), int(ends[u]), list(own[c][1]))
-                            for u, own, c in zip(places, ways, choice) if c]) for lost, choice in found[1:]]
+    return [{"score": total - lost, "changes": [
+        {"first": int(bounds[u] - bounds[0]), "last": int(bounds[u + 1] - bounds[0]), "pieces": own[c][1]}
+        for u, own, c in zip(places, ways, choice) if c]} for lost, choice in found[1:]]
+
+
+def _encoded(texts: list[str | None], known: _Units, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:
+    """Ids of all texts in a row, where each text's begin, the texts' scores and their alternatives."""
+    pieces = known.pieces
+    units = [pieces.unit.findall(" " + text) if text else [] for text in texts]
+    first = np.cumsum([0, *map(len, units)])
+    number = np.fromiter(map(known.__getitem__, chain.from_iterable(units)), np.int64, first[-1])
+    ids, ends, scores, losses = map(np.array, (known.ids, known.ends, known.scores, known.losses))
+    size = ends[number + 1] - ends[number]
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    best = ids[np.arange(bounds[-1]) + np.repeat(ends[number] - bounds[:-1], size)]
+    total = np.bincount(np.repeat(np.arange(len(texts)), np.diff(first)), scores[number], len(texts))
+    loss = losses[number]
+    others = [_alternatives(own, loss[a:b], bounds[a:b + 1], t, pieces, n) if own else []
+              for own, a, b, t in zip(units, first[:-1].tolist(), first[1:].tolist(), total.tolist())]
+    return best, bounds[first], total, others
 
 
 _CHANGE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("pieces", pa.list_(pa.int32()))])
@@ -205,24 +226,17 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pieces(*shared.value)
-        best_of, ways_of = _Units(own.best), _Units(lambda unit: own.n_best(unit, n_best))
+        known = _Units(own)
         for batch in batches:
             for part in slices(batch, most_bytes=2 << 20):
-                ids, sizes, scores, others, restored = [], [0], [], [], []
-                for text in part.column("text").to_pylist():
-                    units = own.unit.findall(" " + text) if text else []
-                    entries = [best_of[u] for u in units]
-                    best = np.fromiter(chain.from_iterable(map(itemgetter(0), entries)), np.int32)
-                    ids.append(best)
-                    sizes.append(len(best))
-                    scores.append(sum(map(itemgetter(1), entries)))
-                    others.append([{"score": s, "changes": [dict(zip(("first", "last", "pieces"), c)) for c in changes]}
-                                   for s, changes in (_alternatives(units, entries, ways_of, n_best) if units else [])])
-                    restored.append(own.decode(best.tolist()) == (text or ""))
+                if len(known.ids) > _MOST_KEPT:
+                    known.forget()
+                texts = part.column("text").to_pylist()
+                ids, first, scores, others = _encoded(texts, known, n_best)
+                restored = [own.decode(ids[a:b].tolist()) == (text or "") for text, a, b in zip(texts, first, first[1:])]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32())),
-                    pa.array(scores, pa.float64()), pa.array(others, pa.list_(_ALTERNATIVE)), pa.array(restored),
+                    part.column("doc_id"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())),
+                    pa.array(scores), pa.array(others, pa.list_(_ALTERNATIVE)), pa.array(restored, pa.bool_()),
                 ], ["doc_id", "pieces", "score", "alternatives", "restored"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, SCHEMA)
