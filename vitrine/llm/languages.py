@@ -42,13 +42,14 @@ def train_languages(labelled: DataFrame, most_documents: int = 5_000) -> tuple[l
     """Trigram log-probabilities of each language, from ``doc_id``, ``text`` and ``lang``.
 
     Rows without a language are left out. Of a language with more than ``most_documents``
-    documents, about so many are used, chosen by a hash of ``doc_id``. Returns the languages in
+    documents, about so many are used, chosen by a hash of ``doc_id``; the share of each goes to
+    all tasks, as the returned table has a column for each language anyway. Returns the languages in
     order and a table with a row for each trigram number.
     """
     ship_package(labelled.sparkSession)
     known = labelled.where("lang is not null").select("doc_id", "text", "lang")
     share = known.groupBy("lang").agg((F.lit(float(most_documents)) / F.count("*")).alias("share"))
-    sample = known.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    sample = known.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
