@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from vitrine.sources.tables import SOURCE_TABLES
+from vitrine.sources.tables import SOURCE_TABLES, TRACKER_TABLES
 
 FLOAT_TOL = 1e-6
 
@@ -21,7 +21,7 @@ def data_root(scale: str = "sf0.01") -> str:
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
+    for name in SOURCE_TABLES + TRACKER_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

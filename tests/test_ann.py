@@ -23,6 +23,7 @@ def test_index_laws(spark, index):
     valid = {p: v / np.linalg.norm(v) for p, v in latest.items() if len(v) == 64 and np.linalg.norm(v) > 0}
     assert {r.product_id for r in rows} == set(valid)
     n = len(cents)
+    assert n == 32
     members = {i: [] for i in range(n)}
     for r in rows:
         sims = cents @ valid[r.product_id]
@@ -45,7 +46,7 @@ def _exact(spark, root):
 def test_recall_at_defaults(spark, root, index):
     vectors, cents, assignment = index
     reqs = spark.read.parquet(f"{root}/search_requests.parquet")
-    got = search.ann_search(reqs, vectors, cents, assignment, n_probe=8).collect()
+    got = search.ann_search(reqs, vectors, cents, assignment).collect()
     exact = _exact(spark, root).collect()
     want, have = {}, {}
     for r in exact:
@@ -71,9 +72,9 @@ def test_recall_with_several_lists(spark):
     root = data_root("sf0.1")
     vectors = spark.read.parquet(f"{root}/product_vectors.parquet")
     cents, assignment = search.ann_index(vectors, n_lists=32)
-    assert len(cents) > 4
+    assert len(cents) == 32
     reqs = spark.read.parquet(f"{root}/search_requests.parquet")
-    got = search.ann_search(reqs, vectors, cents, assignment, n_probe=8).collect()
+    got = search.ann_search(reqs, vectors, cents, assignment).collect()
     want, have = {}, {}
     for r in _exact(spark, root).collect():
         want.setdefault(r.query_id, set()).add(r.product_id)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.functions import constants as C
 from vitrine.functions.columns import in_window
 from vitrine.operators import versions
-from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, stores, summaries, vectors
+from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, shop_reports, stores, summaries, vectors
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
@@ -714,3 +714,45 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     return search.zero_result_searches(src.search_requests, search.search_documents(src.search_requests,
                                                                                     src.doc_chunks))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Daily conversion from step to step; the visits behind it are written as a table."""
+    src = _src(spark, root)
+    visits = shop_reports.funnel_sessions(src.user_actions, src.checkout_events, src.shop_orders)
+    return shop_reports.session_funnel(sinks.replace_table(visits, warehouse_dir(spark), "user_sessions"))
+
+
+def segment_migration(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, root)
+    return shop_reports.segment_migration(_dim_user(src), _fact(src, as_of), as_of)
+
+
+def price_realisation(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return shop_reports.price_realisation(_fact(src), _dim_product(src), src.product_changes)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return shop_reports.bought_together(_fact(_src(spark, root)))
+
+
+def dashboard_lists(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, root)
+    fact = _fact(src, as_of)
+    return shop_reports.dashboard_lists(src.served_recs, summaries.trade_user_1d(fact, as_of), summaries.product_sale_1d(fact, as_of))
+
+
+def search_click_quality(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    hits, _ = search.product_search_batch(src.search_requests, src.product_vectors)
+    return search.search_click_quality(src.search_requests, src.search_callers, hits, _behavior(src))
+
+
+def order_semantics_load(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    """Write the order-semantics table anew, by month of the order date, without orders past their term."""
+    src = _src(spark, root)
+    rows = vectors.order_semantics(_fact(src, as_of), _dim_product(src), as_of)
+    out = sinks.replace_table(rows.withColumn("order_month", _month("order_date")), warehouse_dir(spark), "order_semantics",
+                              partition_by=["order_month"])
+    return out.drop("order_month")

@@ -69,14 +69,12 @@ def list_means(df: DataFrame, assignment: DataFrame, key: str, vector: str, n_li
 
 
 def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedding", dim: int = 64,
-              n_lists: int = 32, tol: float = 1e-4, max_iter: int = 50, seed: int = 7,
-              min_list_size: int = 100, persist=None) -> tuple[np.ndarray, DataFrame]:
+              n_lists: int = 32, tol: float = 1e-4, max_iter: int = 500, seed: int = 7,
+              persist=None) -> tuple[np.ndarray, DataFrame]:
     """Cluster the valid vectors into at most ``n_lists`` lists; returns ``(centroids, assignment)``.
 
-    Fewer lists are made when there are fewer vectors: lists hold at least
-    ``min_list_size`` vectors on average (default: twice the largest product
-    k), so that the probed lists always offer well over k candidates.  On a
-    large catalogue the cap is ``n_lists``.
+    Fewer lists are made only when there are fewer distinct vectors. An index that
+    has not settled after ``max_iter`` steps is an error.
 
     ``persist(df, name) -> df`` materialises the unit vectors once (a
     written table, so each step reads them instead of recomputing their
@@ -87,17 +85,16 @@ def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedd
 
     base = unit_vectors(vectors, key, vector, dim)
     base = persist(base, "ivf_unit_vectors") if persist is not None else base.cache()
-    count = base.count()
-    if count == 0:
+    n = base.select(vector).distinct().limit(n_lists).count()
+    if n == 0:
         raise ValueError("no valid vectors to index")
-    distinct = base.select(vector).distinct().count()
-    n = max(1, min(n_lists, distinct, count // max(1, min_list_size)))
     if n > 1:
-        km = KMeans(k=n, distanceMeasure="cosine", seed=seed, maxIter=max_iter, tol=tol, featuresCol="_f")
+        km = KMeans(k=n, distanceMeasure="cosine", seed=seed, maxIter=50, tol=tol, featuresCol="_f")
         model = km.fit(base.select(array_to_vector(vector).alias("_f")))
         cents = np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         cents = cents / np.maximum(np.linalg.norm(cents, axis=1, keepdims=True), 1e-300)
-        n = len(cents)
+        if len(cents) < n:
+            cents = np.vstack([cents, np.zeros((n - len(cents), dim))])
     else:
         cents = list_means(base, base.select(key, F.lit(0).alias("list_id")), key, vector, 1, dim)
 
@@ -105,19 +102,17 @@ def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedd
         sizes, new = lloyd_step(base, key, vector, cents)
         empty = [i for i in range(n) if sizes[i] == 0]
         if empty:
-            # Re-seed each empty list with one of the vectors farthest from its centroid.
-            assignment = assign(base, key, vector, cents)
-            worst = assignment.orderBy(F.col("centroid_score").asc(), F.col(key).asc()).limit(len(empty))
-            seeds = worst.join(base, key).select(vector).collect()
+            # Re-seed each empty list with one of the distinct vectors farthest from their centroids.
+            far = assign(base, key, vector, cents).join(base, key).groupBy(vector).agg(F.min("centroid_score").alias("near"))
+            seeds = far.orderBy("near", vector).limit(len(empty)).select(vector).collect()
             for i, row in zip(empty, seeds):
                 cents[i] = np.asarray(row[0], dtype=np.float64)
             continue
         moved = float(np.max(np.abs(new - cents)))
         cents = new
         if moved <= tol:
-            break
-    assignment = assign(base, key, vector, cents)
-    return cents, assignment
+            return cents, assign(base, key, vector, cents)
+    raise RuntimeError(f"the index has not settled after {max_iter} steps")
 
 
 def lloyd_step(df: DataFrame, key: str, vector: str, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

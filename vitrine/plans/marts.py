@@ -137,9 +137,14 @@ def rfm_scores(users: DataFrame, trade: DataFrame, as_of=C.DEFAULT_AS_OF,
         money(F.sum("total_amount")).alias("monetary"),
     )
     j = users.select("user_id", "register_date").join(per_user, "user_id", "left")
-    recency = F.datediff(lit_date(as_of), F.coalesce("last_dt", "register_date"))
-    j = j.select(
-        "user_id",
+    return scored_rfm(j, lit_date(as_of), steps=steps)
+
+
+def scored_rfm(per_user: DataFrame, day: Column, *keep: str, steps: tuple[int, int, int] = (30, 10, 1000)) -> DataFrame:
+    """Scores and customer type at ``day``, from each user's register date, last order day, frequency and amount."""
+    recency = F.datediff(day, F.coalesce("last_dt", "register_date"))
+    j = per_user.select(
+        "user_id", *keep,
         recency.cast("int").alias("recency"),
         F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
         F.coalesce("monetary", F.lit(0).cast("decimal(18,2)")).alias("monetary"),
@@ -147,7 +152,7 @@ def rfm_scores(users: DataFrame, trade: DataFrame, as_of=C.DEFAULT_AS_OF,
     )
     tenths = _score_tenths(F.col("recency"), F.col("frequency"), F.col("monetary"), steps)
     return j.select(
-        "user_id", "recency", "frequency", "monetary",
+        "user_id", *keep, "recency", "frequency", "monetary",
         (tenths / 10.0).alias("rfm_score"),
         _user_type(tenths).alias("user_type"),
         "last_dt",

@@ -533,7 +533,7 @@ def ann_index(vectors: DataFrame, n_lists: int = 32, persist=None):
 
 
 def ann_search(requests: DataFrame, vectors: DataFrame, centroids, assignment: DataFrame,
-               n_probe: int = 8) -> DataFrame:
+               n_probe: int = 24) -> DataFrame:
     """Unfiltered cosine top-k scored exactly over the members of each query's ``n_probe`` nearest lists."""
     from vitrine.operators.ivf import probe_lists
 
@@ -567,3 +567,41 @@ SELECT query_date, count(*) AS search_count,
        count(*) FILTER (WHERE query_id NOT IN (SELECT query_id FROM h)) / count(*) AS zero_result_rate
 FROM r GROUP BY query_date
 """
+
+
+def search_click_quality(requests: DataFrame, callers: DataFrame, hits: DataFrame, behavior: DataFrame,
+                         minutes: int = 30) -> DataFrame:
+    """Per request day and search mode: the share of searches with a clicked product, and its mean reciprocal rank.
+
+    A product counts as clicked when the searching user clicks it within ``minutes`` after the search.
+    """
+    known = requests.select("query_id", "requested_at").join(
+        callers.where(F.col("user_id").isNotNull()).select("query_id", "user_id"), "query_id")
+    shown = hits.select("query_id", "match_reason", "rank", "product_id").join(known, "query_id")
+    clicks = behavior.where(F.col("behavior_type") == C.CLICK).select(
+        F.col("user_id").alias("_user"), F.col("product_id").alias("_product"), "behavior_time")
+    clicked = shown.join(
+        clicks, (F.col("user_id") == F.col("_user")) & (F.col("product_id") == F.col("_product"))
+        & (F.col("behavior_time") >= F.col("requested_at"))
+        & (F.col("behavior_time") < F.col("requested_at") + F.make_interval(mins=F.lit(minutes))), "left_semi",
+    ).groupBy("query_id").agg(F.min("rank").alias("_first"))
+    searches = shown.groupBy("query_id", "match_reason").agg(F.to_date(F.min("requested_at")).alias("dt"))
+    return searches.join(clicked, "query_id", "left").groupBy("dt", "match_reason").agg(
+        F.count("*").alias("search_count"), F.count("_first").alias("clicked_count"),
+        F.avg(F.coalesce(1 / F.col("_first"), F.lit(0.0))).alias("mean_reciprocal_rank"),
+    ).select("dt", "match_reason", "search_count", "clicked_count",
+             (F.col("clicked_count") / F.col("search_count")).alias("click_rate"), "mean_reciprocal_rank")
+
+
+SEARCH_CLICK_QUALITY_SQL = f"""
+WITH hits AS ({PRODUCT_SEARCH_BATCH_SQL}),
+shown AS (SELECT h.query_id, h.match_reason, h.rank, timezone('UTC', r.requested_at)::DATE AS dt,
+                 EXISTS (SELECT 1 FROM user_actions a WHERE a.user_id = c.user_id AND a.product_id = h.product_id
+                           AND a.behavior_type = 'click' AND a.behavior_time >= r.requested_at
+                           AND a.behavior_time < r.requested_at + INTERVAL 30 MINUTE) AS clicked
+          FROM hits h JOIN search_requests r USING (query_id) JOIN search_callers c USING (query_id) WHERE c.user_id IS NOT NULL),
+searches AS (SELECT query_id, match_reason, dt, min(rank) FILTER (clicked) AS first FROM shown GROUP BY ALL)
+SELECT dt, match_reason, count(*) AS search_count, count(first) AS clicked_count, count(first) / count(*) AS click_rate,
+       avg(coalesce(1 / first, 0)) AS mean_reciprocal_rank
+FROM searches GROUP BY dt, match_reason
+"""

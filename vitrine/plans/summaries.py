@@ -106,17 +106,20 @@ def product_conversion(sales: DataFrame, behavior_1d: DataFrame, as_of=C.DEFAULT
     )
 
 
-def sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def sessions(behavior: DataFrame, gap_seconds: int = 1800, furthest: str | None = None) -> DataFrame:
     """Sessions per (user_id, source): a gap above ``gap_seconds`` starts a new one.
 
-    Returns ``(user_id, source, start_time, end_time)``.  Events are first
+    Returns ``(user_id, source, start_time, end_time)`` and, if named, the session's largest
+    value of column ``furthest``.  Events are first
     sessionised within (user, source, day) buckets, so a very busy account is
     spread over many tasks; sessions that run over midnight are then stitched
     from the first and last piece of each bucket, a table of at most two rows
     per key and active day.
     """
     gap = gap_seconds * 1_000_000
-    ev = behavior.select("user_id", "source", F.unix_micros("behavior_time").alias("t"),
+    carried = [furthest] if furthest else []
+    largest = [F.max(c).alias(c) for c in carried]
+    ev = behavior.select("user_id", "source", *carried, F.unix_micros("behavior_time").alias("t"),
                          utc_date("behavior_time").alias("day")).where(F.col("t").isNotNull())
     w_local = Window.partitionBy("user_id", "source", "day").orderBy("t")
     pieces = (
@@ -124,12 +127,12 @@ def sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .withColumn("new", (F.col("prev").isNull() | (F.col("t") - F.col("prev") > gap)).cast("int"))
         .withColumn("piece", F.sum("new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("user_id", "source", "day", "piece")
-        .agg(F.min("t").alias("start"), F.max("t").alias("end"))
+        .agg(F.min("t").alias("start"), F.max("t").alias("end"), *largest)
     )
     w_day = Window.partitionBy("user_id", "source", "day")
     pieces = pieces.withColumn("n_pieces", F.max("piece").over(w_day))
     inner = pieces.where((F.col("piece") > 1) & (F.col("piece") < F.col("n_pieces"))).select(
-        "user_id", "source", "start", "end"
+        "user_id", "source", "start", "end", *carried
     )
     edges = pieces.where((F.col("piece") == 1) | (F.col("piece") == F.col("n_pieces")))
     # One row per piece at a bucket edge; the first piece of a day may continue the
@@ -148,13 +151,13 @@ def sessions(behavior: DataFrame, gap_seconds: int = 1800) -> DataFrame:
             ),
         )
         .groupBy("user_id", "source", "root")
-        .agg(F.max("end").alias("end"))
-        .select("user_id", "source", F.col("root").alias("start"), "end")
+        .agg(F.max("end").alias("end"), *largest)
+        .select("user_id", "source", F.col("root").alias("start"), "end", *carried)
     )
     return inner.unionByName(edges).select(
         "user_id", "source",
         F.timestamp_micros("start").alias("start_time"),
-        F.timestamp_micros("end").alias("end_time"),
+        F.timestamp_micros("end").alias("end_time"), *carried,
     )
 
 

@@ -17,6 +17,7 @@ from vitrine.functions import constants as C
 from vitrine.functions.columns import is_paid, lit_ts, run_instant
 from vitrine.functions.encoders import DEFAULT_ENCODER, embed_passages, embed_queries
 from vitrine.functions.vectors import cosine_distance, cosine_similarity, dot, euclidean
+from vitrine.operators.retention import apply_retention
 from vitrine.plans.detail import DIM_PRODUCT_SQL
 from vitrine.plans.stores import VECTOR_COLUMNS
 
@@ -152,6 +153,29 @@ def semantic_orders(fact: DataFrame, products: DataFrame, encoder=DEFAULT_ENCODE
     orders = names.groupBy("order_id", "user_id", "order_date").agg(
         F.array_join(F.array_sort(F.collect_set("product_name")), " ").alias("order_text")
     )
+    return _with_intent(orders, encoder, intents)
+
+
+def order_semantics(fact: DataFrame, products: DataFrame, as_of=C.DEFAULT_AS_OF, months: int = 6, load_time=None,
+                    encoder=DEFAULT_ENCODER, intents=ORDER_INTENTS) -> DataFrame:
+    """Rows of the order-semantics table: text, vector and intent of each order of the last ``months`` months.
+
+    An order whose products are all unknown has an empty text. A text without letters or digits has an
+    empty vector and the first intent.
+    """
+    recent = apply_retention(fact.select("order_id", "user_id", "order_date", "product_id"), "order_date", as_of, months=months)
+    orders = recent.join(products.select("product_id", "product_name"), "product_id", "left").groupBy("order_id").agg(
+        F.max("user_id").alias("user_id"), F.max("order_date").alias("order_date"),
+        F.array_join(F.array_sort(F.collect_set("product_name")), " ").alias("order_text"))
+    said = F.col("order_text").rlike(r"[\p{L}\p{N}]")
+    return _with_intent(orders, encoder, intents).select(
+        "order_id", "user_id", "order_text",
+        F.when(said, F.col("order_embedding")).otherwise(F.array().cast("array<float>")).alias("embedding"),
+        F.when(said, F.col("intent")).otherwise(F.lit(intents[0][0])).alias("intent_label"),
+        "order_date", lit_ts(load_time or run_instant(as_of)).alias("created_at"))
+
+
+def _with_intent(orders: DataFrame, encoder, intents) -> DataFrame:
     orders = embed_passages(orders, "order_text", encoder, out_col="order_embedding")
     labels = [name for name, _ in intents]
     protos = encoder.encode([text for _, text in intents])

@@ -14,6 +14,9 @@ STORE_TABLES = ("product_vectors", "doc_chunks")
 IMPORT_TABLES = ("import_files", "wiki_articles")
 LOG_TABLES = ("search_requests", "served_recs")
 
+# Logs that single reports read; the quality checks do not watch them.
+TRACKER_TABLES = ("checkout_events", "search_callers")
+
 SOURCE_TABLES = SHOP_TABLES + FEED_TABLES + STORE_TABLES + IMPORT_TABLES + LOG_TABLES
 
 
