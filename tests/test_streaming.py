@@ -80,6 +80,20 @@ def test_change_stream_equals_batch_merge_with_late_redelivery(spark, root):
     _same(got, want, ["product_id"])
 
 
+def test_change_stream_ignores_a_write_that_stopped_half_way(spark, root):
+    scratch = tempfile.mkdtemp(prefix="stream-out-")
+    products = spark.read.parquet(f"{root}/shop_products.parquet")
+    run = lambda folder: streams.stream_product_changes(_stream_of(spark, folder), products, name="changes", root=scratch)
+    folder = _split(spark, root, "product_changes", 1, "change_seq")
+    run(folder)
+    half = f"{scratch}/changes/table/v-000000000099-stopped"
+    products.limit(1).write.parquet(f"{half}/_bucket=0")
+    want = stores.merge_product_changes(products, spark.read.parquet(f"{root}/product_changes.parquet"))
+    _same(run(folder), want, ["product_id"])
+    spark.read.parquet(f"{folder}/part-*").limit(20).coalesce(1).write.parquet(f"{folder}/part-005")
+    _same(run(folder), want, ["product_id"])
+
+
 def test_stream_jobs_on_the_source_folder(spark, root):
     con = duck(root)
     assert_same(jobs.stream_gmv_1d(spark, root), con, summaries.GMV_1D_SQL)

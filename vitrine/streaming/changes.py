@@ -4,10 +4,14 @@ The table is stored partitioned into ``buckets`` hash buckets of the key.
 Each micro-batch collapses its changes to the highest sequence number per
 key, reads only the buckets it touches, lets the higher sequence win
 against the stored row (a late, lower-sequenced change is ignored), and
-overwrites only those buckets.  Deletes leave a tombstone carrying their
+writes only those buckets anew.  Deletes leave a tombstone carrying their
 sequence number, so an older change delivered afterwards cannot revive the
 row; readers see the table without tombstones.
 
+Every batch writes the buckets it changes to a new folder, and the newest
+committed folder that has a bucket holds its live rows. So a write that stops
+half-way changes nothing, and running readers keep their files.
+
 Applying a batch twice gives the same table (equal sequence numbers are the
 same change), so a batch rerun after a failure is harmless, and the stream
 checkpoint resumes after the last committed batch.
@@ -32,19 +36,22 @@ def _bucket(key: str, buckets: int):
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+def _live_buckets(spark: SparkSession, table_path: str) -> tuple[int, list[str]]:
+    """The number of the next version folder, and the folder that holds the live rows of each bucket."""
+    table = spark._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [v.getPath().getName() for v in fs.listStatus(table)] if fs.exists(table) else []
+    versions = sorted(v for v in found if v.startswith("v-"))
+    live: dict[str, str] = {}
+    for version in versions:
+        names = [f.getPath().getName() for f in fs.listStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/{version}"))]
+        if "_SUCCESS" in names:
+            live |= {n: f"{table_path}/{version}/{n}" for n in names if n.startswith(f"{BUCKET}=")}
+    return int(versions[-1].split("-")[1]) + 1 if versions else 0, sorted(live.values())
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic" if dynamic else "static")
-    try:
-        df.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def _write(df: DataFrame, table_path: str, number: int) -> None:
+    df.write.mode("errorifexists").partitionBy(BUCKET).parquet(f"{table_path}/v-{number:012d}-{uuid.uuid4().hex}")
 
 
 def apply_change_stream(
@@ -72,13 +79,17 @@ def apply_change_stream(
     """
     spark = stream.sparkSession
     base = (root or warehouse_dir(spark)).rstrip("/") + f"/{name}"
-    table_path, staging_path = f"{base}/table", f"{base}/staging"
+    table_path = f"{base}/table"
     image = [key, *columns, time_out, seq_out]
 
-    if not _exists(spark, f"{table_path}/_SUCCESS"):
-        seed = snapshot.select(key, *columns, time_out, F.lit(None).cast("bigint").alias(seq_out),
-                               F.lit(False).alias(DELETED), _bucket(key, buckets).alias(BUCKET))
-        _write(seed, table_path, dynamic=False)
+    seed = snapshot.select(key, *columns, time_out, F.lit(None).cast("bigint").alias(seq_out), F.lit(False).alias(DELETED))
+
+    def read(paths: list[str]) -> DataFrame:
+        return spark.read.schema(seed.schema).parquet(*paths) if paths else seed.limit(0)
+
+    number, live = _live_buckets(spark, table_path)
+    if not live:
+        _write(seed.withColumn(BUCKET, _bucket(key, buckets)), table_path, number)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changes = latest_by_key(batch.dropDuplicates([seq]), [key], [F.col(seq).desc()])
@@ -92,20 +103,16 @@ def apply_change_stream(
             touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            stored = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched)).select(
-                *image, DELETED, BUCKET
-            )
+            number, live = _live_buckets(spark, table_path)
+            names = {f"{BUCKET}={b}" for b in touched}
+            stored = read([p for p in live if p.rsplit("/", 1)[1] in names]).withColumn(BUCKET, _bucket(key, buckets))
             both = stored.withColumn("_order", F.coalesce(F.col(seq_out), F.lit(-1)) * 2).unionByName(
                 changes.withColumn("_order", F.col(seq_out) * 2 + 1)
             )
             # Equal sequence numbers are one change: the stored copy (even order) and
             # the redelivered one (odd order) carry the same image, so either may win.
             merged = latest_by_key(both, [key], [F.col("_order").desc()]).drop("_order")
-            # The merged buckets are staged in a folder of their own (the table cannot be
-            # overwritten while it is being read), then swapped in bucket by bucket.
-            staged = f"{staging_path}/batch-{int(batch_id):012d}-{uuid.uuid4().hex}"
-            merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staged)
-            _write(spark.read.parquet(staged), table_path, dynamic=True)
+            _write(merged, table_path, number)
         finally:
             changes.unpersist()
 
@@ -116,4 +123,4 @@ def apply_change_stream(
         ex = query.exception()
         if ex is not None:
             raise RuntimeError(f"stream {name} failed: {ex}")
-    return spark.read.parquet(table_path).where(~F.col(DELETED)).select(*image)
+    return read(_live_buckets(spark, table_path)[1]).where(~F.col(DELETED)).select(*image)
