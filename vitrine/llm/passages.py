@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.store import written
@@ -72,12 +72,11 @@ def shared_stretches(documents: DataFrame, find: Callable[[pa.Array], tuple]) ->
             for part in slices(batch, most_bytes=1 << 20):
                 yield _rows(part, *find(part.column("text")))
 
-    alike = Window.partitionBy("anchor")
-    return written(
-        documents.select("doc_id", "text").mapInArrow(occurrences, OCCURRENCE)
-        .select("*", F.count("*").over(alike).alias("times"), F.min("doc_id").over(alike).alias("low_doc"),
-                (F.min("content").over(alike) == F.max("content").over(alike)).alias("same"))
-        .where("times > 1").drop("times"), "stretches")
+    # counts are pre-aggregated and joined, so the stretches of a frequent anchor spread over many tasks
+    found = written(documents.select("doc_id", "text").mapInArrow(occurrences, OCCURRENCE), "occurrences")
+    alike = found.groupBy("anchor").agg(
+        F.count("*").alias("times"), F.min("doc_id").alias("low_doc"), (F.min("content") == F.max("content")).alias("same"))
+    return written(found.join(alike.where("times > 1").drop("times"), "anchor"), "stretches")
 
 
 def contents(documents: DataFrame, shared: DataFrame, cut: Callable[[pa.Array, list], list[bytes]]) -> DataFrame:
