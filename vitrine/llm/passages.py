@@ -72,11 +72,12 @@ def shared_stretches(documents: DataFrame, find: Callable[[pa.Array], tuple]) ->
             for part in slices(batch, most_bytes=1 << 20):
                 yield _rows(part, *find(part.column("text")))
 
-    # counts are pre-aggregated and joined, so the stretches of a frequent anchor spread over many tasks
+    # the frequent anchors are written apart: joined with them, the stretches of one anchor can be split over many tasks
     found = written(documents.select("doc_id", "text").mapInArrow(occurrences, OCCURRENCE), "occurrences")
-    alike = found.groupBy("anchor").agg(
-        F.count("*").alias("times"), F.min("doc_id").alias("low_doc"), (F.min("content") == F.max("content")).alias("same"))
-    return written(found.join(alike.where("times > 1").drop("times"), "anchor"), "stretches")
+    frequent = written(found.groupBy("anchor").agg(
+        F.count("*").alias("times"), F.min("doc_id").alias("low_doc"), (F.min("content") == F.max("content")).alias("same"),
+    ).where("times > 1").drop("times"), "anchors")
+    return written(found.join(frequent, "anchor"), "stretches")
 
 
 def contents(documents: DataFrame, shared: DataFrame, cut: Callable[[pa.Array, list], list[bytes]]) -> DataFrame:
