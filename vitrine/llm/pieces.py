@@ -1,8 +1,14 @@
 """SentencePiece encoding with the n best segmentations of a text, and decoding.
 
-The pieces that match a text form a lattice. A forward Viterbi pass gives the best score
-up to every place; a backward A* search from the end uses those scores as its exact
-heuristic and so meets the segmentations from best to worst. No piece reaches over the
+A model of merges (BPE) numbers its pieces in the order in which they were learnt. Its best
+segmentation joins neighbours in that order, as SentencePiece does. The others bar pieces
+of it from their places and join again; the later a piece was learnt, the less barring it costs.
+
+In a model of likelihoods (unigram), the pieces that match a text form a lattice. A forward
+Viterbi pass gives the best score up to every place; a backward A* search from the end uses
+those scores as its exact heuristic and so meets the segmentations from best to worst.
+
+No piece reaches over the
 beginning of a run of spaces or over a line feed, and in most models none holds both letters
 and other characters. So a text is a row of units with lattices of their own, and equal
 units are searched once.
@@ -35,10 +41,13 @@ _MOST_KEPT = 2_000_000
 
 
 class Pieces:
-    """The pieces of a SentencePiece model with byte fallback, as plain values that can be sent to tasks."""
+    """The pieces of a SentencePiece model with byte fallback, as plain values that can be sent to tasks.
+
+    With ``merges``, the scores are negated places in the order of merges, else log-probabilities.
+    """
 
-    def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int]):
-        self.texts, self.bytes = texts, bytes_
+    def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int], merges: bool = False):
+        self.texts, self.bytes, self.merges = texts, bytes_, merges
         self.characters = {text for text in texts if len(text) == 1}
         self.unit = _LETTERS_APART if all(map(_LETTERS_APART.fullmatch, texts)) else _UNIT
         self.matches = ahocorasick.Automaton()
@@ -46,6 +55,8 @@ class Pieces:
             self.matches.add_word(text, (len(text), score, (i,)))
         self.matches.make_automaton()
         self.byte_score = min((score for _, score in texts.values()), default=0.0) - _BYTE_PENALTY
+        latest_first = sorted(texts.values(), key=lambda piece: (piece[1], -piece[0])) if merges else []
+        self.cost = {i: float(k) for k, (i, _) in enumerate(latest_first, 1)}
 
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
@@ -59,7 +70,64 @@ class Pieces:
                 bytes_[int(model.id_to_piece(i)[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 texts[model.id_to_piece(i).replace("▁", " ")] = (i, model.get_score(i))
-        return cls(texts, bytes_)
+        return cls(texts, bytes_, merges=all(score.is_integer() for _, score in texts.values()))
+
+    @property
+    def values(self) -> tuple[dict[str, tuple[int, float]], list[int], bool]:
+        """What the constructor takes."""
+        return self.texts, self.bytes, self.merges
+
+    def _merged(self, unit: str, barred: frozenset[tuple[int, int]] = frozenset()) -> list[tuple[int, int]]:
+        """Bounds of the pieces that a unit's characters merge into, none of them at a barred place."""
+        end, before = list(range(1, len(unit) + 1)), list(range(-1, len(unit)))
+        queue: list[tuple[float, int, int, int]] = []
+
+        def offer(start: int, middle: int) -> None:
+            piece = self.texts.get(unit[start:end[middle]])
+            if piece and (start, end[middle]) not in barred:
+                heapq.heappush(queue, (-piece[1], start, middle, end[middle]))
+
+        for middle in range(1, len(unit)):
+            offer(middle - 1, middle)
+        while queue:
+            _, start, middle, stop = heapq.heappop(queue)
+            if end[start] != middle or end[middle] != stop:
+                continue
+            end[start], end[middle], before[stop] = stop, 0, start
+            if start:
+                offer(before[start], start)
+            if stop < len(unit):
+                offer(start, stop)
+        found, start = [], 0
+        while start < len(unit):
+            found.append((start, end[start]))
+            start = end[start]
+        return found
+
+    def _ids(self, unit: str, bounds: list[tuple[int, int]]) -> tuple[int, ...]:
+        ids: list[int] = []
+        for start, end in bounds:
+            piece = self.texts.get(unit[start:end])
+            ids += piece[:1] if piece else [self.bytes[b] for b in unit[start:end].encode("utf-8", "surrogatepass")]
+        return tuple(ids)
+
+    def _costs(self, unit: str, bounds: list[tuple[int, int]]) -> list[tuple[float, tuple[int, int]]]:
+        """What it costs to bar each piece of several characters: how many were learnt since, and one."""
+        return [(self.cost[self.texts[unit[a:b]][0]], (a, b)) for a, b in bounds if b - a > 1]
+
+    def _n_merged(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` segmentations of a unit that bar the least, as ``n_best`` returns them."""
+        found: dict[tuple[int, ...], float] = {}
+        queue, seen = [(0.0, 0, frozenset())], {frozenset()}
+        while queue and len(found) < n:
+            cost, _, barred = heapq.heappop(queue)
+            bounds = self._merged(unit, barred)
+            found.setdefault(self._ids(unit, bounds), 0.0 - cost)
+            for more, place in self._costs(unit, bounds):
+                if (wider := barred | {place}) not in seen:
+                    seen.add(wider)
+                    heapq.heappush(queue, (cost + more, len(seen), wider))
+        return [(score, ids) for ids, score in found.items()]
 
     def _arcs(self, unit: str) -> list[tuple[int, tuple[int, float, tuple[int, ...]]]]:
         """The lattice of a unit by last character: length, score and ids of each piece; bytes where none fits."""
@@ -77,6 +145,9 @@ class Pieces:
 
         The second best leaves the best one at a single place, by the next best way to get there.
         """
+        if self.merges:
+            bounds = self._merged(unit)
+            return self._ids(unit, bounds), 0.0, min(self._costs(unit, bounds), default=(math.inf,))[0]
         first = [0.0] + [-math.inf] * len(unit)
         second = [-math.inf] * len(first)
         came: list[tuple[int, tuple[int, ...]]] = [(0, ())] * len(first)
@@ -103,6 +174,8 @@ class Pieces:
         Of the arcs into a place, the search takes the best and queues only the next one, with
         the score of the best whole segmentation that uses it.
         """
+        if self.merges:
+            return self._n_merged(unit, n)
         best = [0.0] + [-math.inf] * len(unit)
         arcs: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in best]
         for last, (size, score, ids) in self._arcs(unit):
@@ -218,11 +291,13 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, the best
     ``pieces`` with their ``score``, ``alternatives`` (second to ``n_best``-th best, each as changes to
-    ``pieces``), and ``restored``: whether decoding gives the text back. A null or empty text has
+    ``pieces``), and ``restored``: whether decoding gives the text back. Under a model of merges the
+    best pieces are SentencePiece's own and score 0, and the others score minus what they bar. A text's own
+    "▁" is written in bytes, as its piece would be read as a space. A null or empty text has
     no pieces and score 0. An empty table gives no rows.
     """
     ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast((pieces.texts, pieces.bytes))
+    shared = documents.sparkSession.sparkContext.broadcast(pieces.values)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pieces(*shared.value)
@@ -245,7 +320,7 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
 def decode_texts(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id`` and ``text`` of encoded documents (``doc_id``, ``pieces``); null pieces give an empty text."""
     ship_package(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast((pieces.texts, pieces.bytes))
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces.values)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Pieces(*shared.value)
