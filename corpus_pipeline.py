@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it kept. ``run`` applies all of them
 to ``{folder}/documents.parquet`` and writes every stage's result to the shared checkpoint
-folder before the next one reads it.
+folder before the next one reads it. The first stage numbers the rows, and the later ones
+tell them apart by that number, as a ``doc_id`` may be null or stand in several rows. The numbers,
+and with them which blocks a mix takes, follow from how Spark splits the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.exact_duplicates import DigestIndex
@@ -18,27 +20,45 @@ from vitrine.llm.pieces import Pieces, encode_texts
 from vitrine.llm.store import new_folder, written
 
 
+ROW = "row_number"
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts with the row's number as their ``doc_id``."""
+    return docs.drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
+def _one_of_each(docs: DataFrame, found: DataFrame, group: str, first: Column) -> DataFrame:
+    """Of the rows that ``found`` puts in a group, the one that is least by ``first``."""
+    rows = found.select(F.col("doc_id").alias(ROW), group).join(docs.select(ROW, "doc_id"), ROW)
+    stays = rows.groupBy(group).agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), first, ROW)).alias(ROW))
+    return docs.join(stays.select(ROW), ROW, "left_semi").select(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a known language; the languages are learnt from the labelled ones."""
-    found = identify_languages(docs, train_languages(docs))
-    return docs.join(found.where(F.col("lang_pred") != UNKNOWN).select("doc_id"), "doc_id", "left_semi")
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others")
+    found = identify_languages(docs.select("doc_id", "text", others), train_languages(docs), keep=["text", "others"])
+    known = found.where(F.col("lang_pred") != UNKNOWN).select("doc_id", "text", "others.*")
+    return known.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with equal texts."""
-    found = DigestIndex(spark, new_folder(spark, "digest-index")).append(docs)
-    return docs.join(found.where("kept").select("doc_id"), "doc_id", "left_semi")
+    found = DigestIndex(spark, new_folder(spark, "digest-index")).append(_by_row(docs))
+    return _one_of_each(docs, found, "text_sha256", -F.col("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    return _one_of_each(docs, near_duplicates(_by_row(docs)), "component_id", F.col("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's documents by its target weight; a document read again has a row for each reading."""
-    _, pieces = mix(written(document_sizes(docs), "sizes"))
-    return mixed_documents(docs, pieces)
+    _, pieces = mix(written(document_sizes(_by_row(docs)), "sizes"))
+    own = docs.withColumnRenamed("doc_id", "own_id").withColumnRenamed(ROW, "doc_id")
+    return mixed_documents(own, pieces).withColumnRenamed("doc_id", ROW).withColumnRenamed("own_id", "doc_id")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ drawn from its languages by their shares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.llm.words import slices, words
 from vitrine.session import ship_package
@@ -123,11 +124,12 @@ def mixture(scores: np.ndarray, first: np.ndarray, penalty: float = 3.0) -> np.n
     return result
 
 
-def identify_languages(documents: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+def identify_languages(documents: DataFrame, model: tuple[list[str], np.ndarray], keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (share of that language) and ``languages`` (all shares) of each text.
 
     Only ``text`` decides. A null text, one without letters, and any text under a model without
-    languages is ``und`` with score 0 and no languages. An empty table gives no rows.
+    languages is ``und`` with score 0 and no languages. The columns named in ``keep`` are returned
+    as well. An empty table gives no rows.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -153,7 +155,9 @@ def identify_languages(documents: DataFrame, model: tuple[list[str], np.ndarray]
                     pa.array([names[t] if k else UNKNOWN for t, k in zip(top, known)], pa.string()),
                     pa.array(np.minimum(share.max(1), 1.0)),
                     pa.array([[(names[i], float(row[i])) for i in np.flatnonzero(row > 0)] for row in share], pa.map_(pa.string(), pa.float64())),
-                ], ["doc_id", "lang_pred", "score", "languages"])
+                    *map(part.column, keep),
+                ], schema.names)
 
-    return documents.select("doc_id", "text").mapInArrow(
-        identify, "doc_id long, lang_pred string, score double, languages map<string, double>")
+    schema = StructType.fromDDL("doc_id long, lang_pred string, score double, languages map<string, double>")
+    schema = StructType([*schema, *(documents.schema[c] for c in keep)])
+    return documents.select("doc_id", "text", *(c for c in keep if c != "text")).mapInArrow(identify, schema)
