@@ -24,10 +24,11 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Names before a value that make it a credential, beside those of ASSIGN.
+_NAMES = ("password|passwd|secret|token|api_?key|[_-]key|pwd|passphrase|credentials?|private_?key|access_?key"
+          "|client_?id|auth(?:orization)?|bearer|login|pin")
+#: Names before a value that make it a credential. The value is only looked at, as it may be the next one's name.
 CONTEXT = re.compile(
-    r"""(?:(?i:pwd|passphrase|credentials?|private_?key|access_?key|client_?id|auth(?:orization)?|bearer|login|pin))"""
-    r"""["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,})""", re.ASCII)
+    rf"""(?:(?i:{_NAMES})["']?\x20*[:=]\x20*["']?(?:(?i:bearer|basic)\x20+)?|\b(?i:bearer)\x20+)(?=([^\s"'<>,;]{{6,}}))""", re.ASCII)
 LEAST_LOG10_GUESSES = 10.0
 
 #: Words that guessers try first, most frequent first.
@@ -96,10 +97,11 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
     for m in CONTEXT.finditer(text):
         if guess_cost(m[1]) >= LEAST_LOG10_GUESSES and not any(a < m.end(1) and m.start(1) < b for a, b in taken):
             found.append((m.start(1), m.end(1), "guess"))
+            taken.append(m.span(1))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-_ANY = r"(?i)(?:password|passwd|secret|token|api_?key|pwd|passphrase|credential|private_?key|access_?key|client_?id|auth|bearer|login|pin)[a-z]*[\"']? *[:=]|AKIA|[0-9a-f]{24}"
+_ANY = rf"(?i)(?:{_NAMES})[\"']? *[:=]|bearer |AKIA|[0-9a-f]{{24}}"
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
