@@ -2,20 +2,23 @@
 
 A value in a credential context (``pwd: ...``, ``auth_key=...``) is a secret when its
 guess cost is high. The cost is that of the cheapest way to cut the value into dictionary
-words, dates, repeats, keyboard walks and spans that must be tried by brute force.
+words, dates, repeats, keyboard walks and spans that must be tried by brute force. The
+dictionary has common passwords and the words that the documents use most.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vitrine.llm.store import written
 from vitrine.llm.words import slices
 from vitrine.session import ship_package
 
@@ -24,11 +27,12 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-_NAMES = ("password|passwd|secret|token|api_?key|[_-]key|pwd|passphrase|credentials?|private_?key|access_?key"
-          "|client_?id|auth(?:orization)?|bearer|login|pin")
+#: Ordinary words may end in the last two names, so these must begin a word or follow a sign or a small letter (``userPin``).
+_NAMES = (r"password|passwd|secret|token|api_?key|[_-]key|pwd|passphrase|credentials?|private_?key|access_?key"
+          r"|client_?id|auth(?:orization)?|login|(?:\b|_|\d)(?:bearer|pin)|(?-i:[a-z](?:Bearer|Pin))")
 #: Names before a value that make it a credential. The value is only looked at, as it may be the next one's name.
 CONTEXT = re.compile(
-    rf"""(?:(?i:{_NAMES})["']?\x20*[:=]\x20*["']?(?:(?i:bearer|basic)\x20+)?|\b(?i:bearer)\x20+)(?=([^\s"'<>,;]{{6,}}))""", re.ASCII)
+    rf"""(?:(?i:{_NAMES})["']?\x20*[:=]\x20*["']?(?:(?i:bearer|basic)\x20+)?|\b(?i:bearer)\x20+)(?=([^\t-\r\x20"'<>,;]{{6,}}))""")
 LEAST_LOG10_GUESSES = 10.0
 
 #: Words that guessers try first, most frequent first.
@@ -40,62 +44,89 @@ eagle falcon january february march april june july august september october nov
 #: Rows of a keyboard.
 ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 
-_RANK = {w: i + 1 for i, w in enumerate(WORDS)}
 _NEXT = {a + b for row in ROWS for r in (row, row[::-1]) for a, b in zip(r, r[1:])}
 _PLAIN = str.maketrans("430157@$", "aeolstas")
 _DATE = re.compile(r"(?:(?:19|20)\d\d)(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
-_LONGEST_WORD = max(map(len, WORDS))
+#: Words of the documents in the dictionary at most; it is sent to all tasks, in about two megabytes.
+MOST_WORDS = 200_000
 
 
 def _alphabet(c: str) -> float:
     return math.log10(10 if c.isdigit() else 26 if c.isalpha() and c.isascii() else 33 if c.isascii() else 1000)
 
 
-@lru_cache(maxsize=1 << 16)
-def guess_cost(value: str) -> float:
-    """Base-10 logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
-    lower = value.lower()
-    plain = lower.translate(_PLAIN)
-    best = [0.0] * (len(value) + 1)
-    ways: dict[int, list[tuple[int, float]]] = {}  # end -> (start, cost)
-
-    def span(start: int, end: int, guesses: float) -> None:
-        ways.setdefault(end, []).append((start, math.log10(guesses)))
-
-    for start in range(len(value)):
-        for end in range(start + 3, min(len(value), start + _LONGEST_WORD) + 1):
-            if rank := _RANK.get(plain[start:end]):
-                changed = value[start:end] != plain[start:end]
-                span(start, end, rank * (4 if changed else 1) + 1)
-        if m := _DATE.match(value, start):
-            span(start, m.end(), 365 * 120)
-    # maximal runs of one character, and of neighbours on the keyboard
-    for kind, goes_on in (("repeat", lambda i: lower[i] == lower[i - 1]), ("walk", lambda i: lower[i - 1:i + 1] in _NEXT)):
-        start = 0
-        for i in range(1, len(value) + 1):
-            if i == len(value) or not goes_on(i):
-                if i - start >= 3:
-                    span(start, i, (40 if kind == "repeat" else 80) * (i - start))
-                start = i
-    # a period that fills the value costs its first part and the number of copies
-    period = (value + value).find(value, 1)
-    if period < len(value):
-        return guess_cost(value[:period]) + math.log10(len(value) // period)
-    for end in range(1, len(value) + 1):
-        best[end] = min([best[end - 1] + _alphabet(value[end - 1]),
-                         *(best[start] + cost for start, cost in ways.get(end, ()))])
-    return best[-1]
-
-
-def secret_spans(text: str) -> list[tuple[int, int, str]]:
+def guesser(words: Sequence[str] = ()) -> Callable[[str], float]:
+    """A guess cost whose dictionary has ``words``, most frequent first, after WORDS."""
+    rank_of = {w: i for i, w in enumerate(dict.fromkeys([*WORDS, *words]), 1)}
+    longest = max(map(len, rank_of))
+
+    @lru_cache(maxsize=1 << 16)
+    def cost(value: str) -> float:
+        """Base-10 logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
+        lower = value.lower()
+        plain = lower.translate(_PLAIN)
+        best = [0.0] * (len(value) + 1)
+        ways: dict[int, list[tuple[int, float]]] = {}  # end -> (start, cost)
+
+        def span(start: int, end: int, guesses: float) -> None:
+            ways.setdefault(end, []).append((start, math.log10(guesses)))
+
+        for start in range(len(value)):
+            for end in range(start + 3, min(len(value), start + longest) + 1):
+                if rank := rank_of.get(plain[start:end]):
+                    changed = value[start:end] != plain[start:end]
+                    span(start, end, rank * (4 if changed else 1) + 1)
+            if m := _DATE.match(value, start):
+                span(start, m.end(), 365 * 120)
+        # maximal runs of one character, and of neighbours on the keyboard
+        for kind, goes_on in (("repeat", lambda i: lower[i] == lower[i - 1]), ("walk", lambda i: lower[i - 1:i + 1] in _NEXT)):
+            start = 0
+            for i in range(1, len(value) + 1):
+                if i == len(value) or not goes_on(i):
+                    if i - start >= 3:
+                        span(start, i, (40 if kind == "repeat" else 80) * (i - start))
+                    start = i
+        # a period that fills the value costs its first part and the number of copies
+        period = (value + value).find(value, 1)
+        if period < len(value):
+            return cost(value[:period]) + math.log10(len(value) // period)
+        for end in range(1, len(value) + 1):
+            best[end] = min([best[end - 1] + _alphabet(value[end - 1]),
+                             *(best[start] + cost for start, cost in ways.get(end, ()))])
+        return best[-1]
+
+    return cost
+
+
+guess_cost = guesser()
+
+
+def common_words(documents: DataFrame, most: int = MOST_WORDS) -> list[str]:
+    """The words that the most documents have, lower-cased, most frequent first.
+
+    A word is a run of three to 24 letters that no digit or underscore touches, in two documents at least.
+    There are at most ``most``; words as frequent as the first one beyond are left out too.
+    """
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}_])\p{L}{3,24}(?![\p{L}\p{N}_])"), F.lit(0)))
+    counts = written(documents.select(F.explode(found).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "words")
+    least, total = 2, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").count().collect()), reverse=True):
+        total += words
+        if total > most:
+            least = n + 1
+            break
+    return [r.word for r in sorted(counts.where(F.col("n") >= least).collect(), key=lambda r: (-r.n, r.word))]
+
+
+def secret_spans(text: str, cost: Callable[[str], float] = guess_cost) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` in code points, by start and then in the order of KINDS."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
     taken = [(a, b) for a, b, _ in found]
     for m in CONTEXT.finditer(text):
-        if guess_cost(m[1]) >= LEAST_LOG10_GUESSES and not any(a < m.end(1) and m.start(1) < b for a, b in taken):
+        if cost(m[1]) >= LEAST_LOG10_GUESSES and not any(a < m.end(1) and m.start(1) < b for a, b in taken):
             found.append((m.start(1), m.end(1), "guess"))
             taken.append(m.span(1))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -104,23 +135,26 @@ def secret_spans(text: str) -> list[tuple[int, int, str]]:
 _ANY = rf"(?i)(?:{_NAMES})[\"']? *[:=]|bearer |AKIA|[0-9a-f]{{24}}"
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            texts = part.column("text")
-            may = pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()
-            spans = [secret_spans(texts[i].as_py()) if may[i] else [] for i in range(len(may))]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(
-                [[{"kind": k, "start": a, "end": b} for a, b, k in s] for s in spans],
-                pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "secrets"])
-
-
-def find_secrets(documents: DataFrame) -> DataFrame:
+def find_secrets(documents: DataFrame, words: Sequence[str] | None = None) -> DataFrame:
     """Secrets of each document as ``secrets``: an array of kind, start and end (code points, end exclusive).
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. One row per row; a null or
+    Takes ``doc_id`` and ``text``; other columns are ignored. ``words`` are the dictionary, most frequent
+    first; by default the ``common_words`` of the documents. One row per row; a null or
     empty text has an empty array. An empty table gives no rows.
     """
     ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(common_words(documents) if words is None else list(words))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cost = guesser(shared.value)
+        for batch in batches:
+            for part in slices(batch):
+                texts = part.column("text")
+                may = pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()
+                spans = [secret_spans(texts[i].as_py(), cost) if may[i] else [] for i in range(len(may))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(
+                    [[{"kind": k, "start": a, "end": b} for a, b, k in s] for s in spans],
+                    pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "secrets"])
+
     return documents.select("doc_id", "text").mapInArrow(
-        _scan, "doc_id long, secrets array<struct<kind: string, start: long, end: long>>")
+        scan, "doc_id long, secrets array<struct<kind: string, start: long, end: long>>")
