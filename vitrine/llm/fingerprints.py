@@ -1,7 +1,8 @@
 """Document fingerprints by Order MinHash, which follow the edit distance of texts.
 
 The k-mers of a text are the runs of five words that end at each of its words, with
-blanks before the first. They are numbered by occurrence and dealt into four groups by
+blanks before the first. Of a very long word, and of one in a script without spaces, each
+character counts as a word, so that an edit changes only the k-mers around it. K-mers are numbered by occurrence and dealt into four groups by
 hash. Each coordinate of a fingerprint belongs to a group; it orders the numbered k-mers
 at random in each of two halves, takes the least of both halves and hashes the two in
 the order in which the text has them. Texts that share k-mers in the same order thus
@@ -20,6 +21,9 @@ PLACE_BITS = 24
 _PLACE = (1 << PLACE_BITS) - 1
 _DIGITS = 4
 _NONE = "-" * _DIGITS
+_UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+#: A whole word of up to 64 characters, or else a single character.
+_WORD = rf"(?<!\S)[^\s{_UNSPACED}]{{1,64}}+(?!\S)|\S"
 
 
 def _let(value: Column, use) -> Column:
@@ -34,7 +38,7 @@ def _pairs(a: Column, b: Column, ahead: int) -> Column:
 
 def _numbered_kmers(text: Column) -> Column:
     """The k-mers of a text as numbers: a hash of the k-mer and its occurrence, then its place."""
-    words = F.concat(F.array_repeat(F.lit(0).cast("long"), 4), F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w)))
+    words = F.concat(F.array_repeat(F.lit(0).cast("long"), 4), F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), lambda w: F.xxhash64(w)))
     fives = _let(words, lambda one: _let(_pairs(one, one, 1), lambda two: _pairs(one, _pairs(two, two, 2), 4)))
     kmer = lambda x: F.shiftright(x, PLACE_BITS)
     same_before = lambda found: lambda x, i: kmer(x).eqNullSafe(kmer(F.get(found, i - 1)))
