@@ -32,7 +32,8 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Trigram numbers at each byte; the bytes of each word with letters, as pairs of bounds; words before each text."""
     found = words(texts, marks=True)
     data = found.data
-    real = _letters[data[found.start]] > 0 if len(found.start) else np.zeros(0, bool)
+    letters = np.concatenate([[0], np.cumsum(_letters[data] > 0, dtype=np.int32)])
+    real = letters[found.end] > letters[found.start]
     near = np.concatenate([[10], data, [10]])
     codes = _first_code[near[:-2]] ^ _second_code[near[1:-1]] ^ _third_code[near[2:]]
     bounds = np.stack([found.start[real], found.end[real]], 1).ravel()
