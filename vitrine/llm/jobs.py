@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.byte_repeats import remove_repeated_bytes
+from vitrine.llm.collocations import collocations
 from vitrine.llm.exact_duplicates import DigestIndex
 from vitrine.llm.languages import identify_languages, train_languages
 from vitrine.llm.mixing import document_sizes, mix, taken_words
 from vitrine.llm.near_duplicates import near_duplicates
 from vitrine.llm.pieces import Pieces, encode_texts
 from vitrine.llm.quality import score_quality, train_quality
+from vitrine.llm.ranking import build_index, search
 from vitrine.llm.secrets import KINDS, find_secrets
 from vitrine.llm.store import new_folder, written
+from vitrine.llm.toxicity import score_toxicity, train_toxicity
 from vitrine.llm.word_repeats import remove_repeated_words
 
 
@@ -21,9 +24,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def _held_out() -> Column:
-    """True for the third of all documents from which no model learns."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def _held_out(parts: int = 3, part: int = 1) -> Column:
+    """True for one of so many parts of all documents, from which no model learns."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +84,23 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document because their string occurs elsewhere, and a digest of the rest."""
     return remove_repeated_bytes(_documents(spark, folder)).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels of three quarters of them."""
+    documents = _documents(spark, folder)
+    held_out = _held_out(4, 2)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
+    model = train_toxicity(documents.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each item of ``{folder}/benchmark.parquet``."""
+    return search(build_index(_documents(spark, folder)), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of every language."""
+    return collocations(_documents(spark, folder))

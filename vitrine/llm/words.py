@@ -1,13 +1,14 @@
 """Words of whole Arrow batches as numpy arrays of positions and 64-bit hashes.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed
-and carriage return. Null texts have no words.
+and carriage return, unless other separators are given. Null texts have no words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,24 @@ import pyarrow.compute as pc
 SPACES = b" \t\n\v\f\r"
 BLOCK_BYTES = 1 << 17
 
-_is_space = np.zeros(256, bool)
-_is_space[list(SPACES)] = True
-_not_space = (~_is_space).astype(np.uint8)
-_kinds = _not_space * np.uint8(2)
-_kinds[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 1
+#: All ASCII bytes but letters and digits.
+MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 BYTE_CODES = np.random.default_rng(20250901).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_word_codes = np.where(_is_space, np.uint64(0), BYTE_CODES)
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
 
+@lru_cache
+def _tables(separators: bytes, marks: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every byte: whether it is a separator, the kind of word that it belongs to, and its code in hashes."""
+    separates = np.zeros(256, bool)
+    separates[list(separators)] = True
+    kinds = (~separates).astype(np.uint8)
+    if marks:
+        kinds[[b for b in MARKS if not separates[b]]] = 2
+    return separates, kinds, np.where(separates, np.uint64(0), BYTE_CODES)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit over all output bits."""
     x = x ^ (x >> np.uint64(33))
@@ -83,7 +91,7 @@ class Words:
         return np.diff(self.first)
 
 
-def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes_of: np.ndarray) -> np.ndarray:
     """Polynomial hashes of ``data[start:end]``, from one pass over the bytes of the words."""
     global _POWERS
     length = end - start
@@ -94,17 +102,18 @@ def _word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     span = int(end[-1]) - lo
     place = np.arange(span)
     place -= np.repeat(start - lo, np.diff(start, append=end[-1]))
-    codes = _word_codes[data[lo:lo + span]]
+    codes = codes_of[data[lo:lo + span]]
     codes *= _POWERS.take(place, mode="clip")
     return mixed(np.add.reduceat(codes, start - lo) + length.astype(np.uint64))
 
 
-def words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
+def words(texts: pa.Array, lower: bool = False, marks: bool = False, separators: bytes = SPACES) -> Words:
     """Split texts into words; ``lower`` turns A-Z into a-z first and nothing else.
 
     With ``marks``, runs of letters and digits and runs of other characters are words of their own.
+    The line feed must be one of the ``separators``, as it stands between texts.
     """
-    kinds = _kinds if marks else _not_space
+    separates, kinds, codes = _tables(separators, marks)
     data, offsets = joined_bytes(texts)
     if lower:
         data = _lower[data]
@@ -112,8 +121,8 @@ def words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
     at = 0
     while at < len(data):
         stop = min(len(data), at + BLOCK_BYTES)
-        while stop < len(data) and not _is_space[data[stop - 1]]:
-            gap = np.flatnonzero(_is_space[data[stop:stop + BLOCK_BYTES]])
+        while stop < len(data) and not separates[data[stop - 1]]:
+            gap = np.flatnonzero(separates[data[stop:stop + BLOCK_BYTES]])
             stop = stop + int(gap[0]) + 1 if len(gap) else min(len(data), stop + BLOCK_BYTES)
         kind = np.zeros(stop - at + 2, np.uint8)
         kind[1:-1] = kinds[data[at:stop]]
@@ -122,7 +131,7 @@ def words(texts: pa.Array, lower: bool = False, marks: bool = False) -> Words:
         if len(start):
             starts.append(start)
             ends.append(end)
-            hashes.append(_word_hashes(data, start, end))
+            hashes.append(_word_hashes(data, start, end, codes))
         at = stop
     join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     start = join(starts, np.int64)
