@@ -1,26 +1,31 @@
 -- The 2000 best phrases of two or three words of each language.
-WITH pieces AS (
-    SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
-        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
-    FROM documents
+WITH texts AS (SELECT coalesce(lang, 'und') AS lang, row_number() OVER () AS row_number,
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents),
+pieces AS (SELECT lang, row_number, unnest(string_split_regex(text, '[.,;:!?\x0A-\x0D]')) AS piece FROM texts),
+numbered AS (SELECT lang, row_number() OVER () AS piece_number, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
+places AS (SELECT lang, piece_number, unnest(w) AS one, unnest(range(len(w))) AS i FROM numbered),
+neighbours AS MATERIALIZED (
+    SELECT lang, one, lead(one, 1) OVER piece AS two, lead(one, 2) OVER piece AS three
+    FROM places WINDOW piece AS (PARTITION BY piece_number ORDER BY i)
 ),
-split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces),
-phrases AS (
+phrases AS MATERIALIZED (
     SELECT lang, size, phrase, count(*)::HUGEINT AS f
-    FROM (SELECT lang, 1 AS size, unnest(w) AS phrase FROM split
-          UNION ALL
-          SELECT lang, 2, unnest(list_transform(list_zip(w[:-2], w[2:]), lambda x: x[1] || ' ' || x[2])) FROM split WHERE len(w) > 1
-          UNION ALL
-          SELECT lang, 3, unnest(list_transform(list_zip(w[:-3], w[2:-2], w[3:]), lambda x: x[1] || ' ' || x[2] || ' ' || x[3])) FROM split WHERE len(w) > 2)
+    FROM (SELECT lang, 1 AS size, one AS phrase FROM neighbours
+          UNION ALL SELECT lang, 2, one || ' ' || two FROM neighbours WHERE two IS NOT NULL
+          UNION ALL SELECT lang, 3, one || ' ' || two || ' ' || three FROM neighbours WHERE three IS NOT NULL)
     GROUP BY ALL
 ),
 totals AS (SELECT lang, sum(f)::BIGINT AS n FROM phrases WHERE size = 1 GROUP BY lang),
-candidates AS (SELECT lang, size, phrase, f AS a, string_split(phrase, ' ') AS w FROM phrases WHERE size > 1 AND f >= 10),
-cuts AS (
+candidates AS MATERIALIZED (SELECT lang, size, phrase, f AS a, string_split(phrase, ' ') AS w FROM phrases WHERE size > 1 AND f >= 10),
+parts AS MATERIALIZED (
+    SELECT *, array_to_string(w[1:k], ' ') AS head, array_to_string(w[k + 1:], ' ') AS tail
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates)
+),
+cuts AS MATERIALIZED (
     SELECT c.lang, c.size, c.phrase, c.a, k, x.f AS l, y.f AS r, (1000000 * c.a * c.a) // (x.f * y.f) AS score
-    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) c
-    JOIN phrases x ON x.lang = c.lang AND x.phrase = array_to_string(w[1:k], ' ')
-    JOIN phrases y ON y.lang = c.lang AND y.phrase = array_to_string(w[k + 1:], ' ')
+    FROM parts c
+    JOIN phrases x ON (x.lang, x.phrase) = (c.lang, c.head)
+    JOIN phrases y ON (y.lang, y.phrase) = (c.lang, c.tail)
 ),
 longer AS (
     SELECT lang, phrase, max(a) AS most
