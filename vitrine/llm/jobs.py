@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from vitrine.llm.store import new_folder, written
 from vitrine.llm.toxicity import score_toxicity, train_toxicity
 from vitrine.llm.word_repeats import remove_repeated_words
 
+RANKED_SEARCH_SQL = files("vitrine.llm").joinpath("ranked_search.sql").read_text(encoding="utf-8")
+PHRASE_COLLOCATIONS_SQL = files("vitrine.llm").joinpath("collocations.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
