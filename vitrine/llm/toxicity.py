@@ -79,11 +79,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts[:, found])], ["feature", "toxic", "other"])
 
 
-def train_toxicity(labelled: DataFrame, least_deviation: float = 3.0, penalty: float = 1e-3, iterations: int = 60) -> ToxicityModel:
+def train_toxicity(labelled: DataFrame, least_deviation: float = 3.0, least_ratio: float = 1.0,
+                   penalty: float = 1e-3, iterations: int = 60) -> ToxicityModel:
     """Fit on ``text`` and ``label`` (1 for toxic, 0 for others) of all rows with a label.
 
-    ``least_deviation`` is how many standard deviations an n-gram's log-count ratio must be from
-    zero, and ``penalty`` weighs the squared weights. If no row or only one label is given, no n-gram
+    An n-gram's log-count ratio must be ``least_ratio`` and ``least_deviation`` standard deviations from
+    zero at least, as more and more ratios differ from zero when texts become many. ``penalty`` weighs the squared weights. If no row or only one label is given, no n-gram
     counts and all texts get the smoothed share of toxic rows as their score.
     """
     ship_package(labelled.sparkSession)
@@ -97,7 +98,7 @@ def train_toxicity(labelled: DataFrame, least_deviation: float = 3.0, penalty: f
     ratios = (rows.mapInArrow(_count, "feature long, toxic long, other long").groupBy("feature")
               .agg((F.log(in_toxic / (toxic + 2)) - F.log(in_other / (other + 2))).alias("ratio"),
                    F.sqrt(1 / in_toxic + 1 / in_other).alias("deviation"))
-              .where(F.abs("ratio") >= least_deviation * F.col("deviation")))
+              .where(F.abs("ratio") >= F.greatest(F.lit(least_ratio), least_deviation * F.col("deviation"))))
     # there are at most 2 ** FEATURES_BITS of them
     chosen = sorted((r.feature, r.ratio) for r in ratios.select("feature", "ratio").collect())
     features, ratio = np.array([f for f, _ in chosen], np.int64), np.array([r for _, r in chosen])
