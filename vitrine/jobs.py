@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitrine.functions import constants as C
 from vitrine.functions.columns import in_window
 from vitrine.operators import versions
-from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, shop_reports, stores, summaries, vectors
+from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, shop_reports, stores, summaries, sweep, vectors
 from vitrine.session import use_utc, warehouse_dir
 from vitrine.sources import imports, sinks
 from vitrine.sources.tables import Sources
+from vitrine.streaming import order_fact
 from vitrine.streaming import sources as stream_sources
 from vitrine.streaming import summaries as stream_summaries
 
@@ -275,6 +276,17 @@ def retain_behavior_fact_6m(spark: SparkSession, root: str) -> DataFrame:
     return out.groupBy("behavior_date").agg(F.count("*").alias("row_count"))
 
 
+def retention_sweep(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    """Apply the retention terms of all stored logs, facts and chunks; rows kept and expired per table.
+
+    The first run takes the tables over from the source; later runs go on from what the last one kept.
+    """
+    src = _src(spark, root)
+    tables = {"fact_user_behavior": _behavior(src, as_of), "fact_order_detail": _fact(src, as_of)}
+    tables |= {name: getattr(src, name) for name in sweep.TERMS if name not in tables}
+    return sweep.retention_sweep(tables, f"{warehouse_dir(spark)}/{_stream_name('retained', root)}", as_of)
+
+
 def _empty_content_ids(docs: DataFrame) -> DataFrame:
     """Documents with an empty chunk: the clean-up set of the soft-delete job."""
     from pyspark.sql import functions as F
@@ -682,6 +694,12 @@ def stream_doc_growth(spark: SparkSession, root: str) -> DataFrame:
     return stream_summaries.stream_doc_growth(chunks, name=_stream_name("stream_doc_growth", root))
 
 
+def stream_order_fact(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    """The order-line fact, kept current while orders and their lines arrive as two streams."""
+    lines, orders = (stream_sources.read_stream(spark, root, name) for name in ("order_lines", "shop_orders"))
+    return order_fact.stream_order_fact(lines, orders, as_of, name=_stream_name("stream_order_fact", root))
+
+
 def stream_product_changes(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     changes = stream_sources.read_stream(spark, root, "product_changes")
