@@ -23,11 +23,11 @@ from vitrine.session import ship_package
 
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 #: Suffixes that one task holds, about.
-GROUP_SUFFIXES = 2_000_000
+GROUP_SUFFIXES = 1_000_000
 PREFIX_BITS = 16
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 #: Words that are counted together; their numbers and one more must fit in 21 bits.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 
 _ends_piece = np.zeros(256, bool)
 _ends_piece[list(PIECE_ENDS)] = True
