@@ -71,11 +71,11 @@ def test_toxicity_of_held_out_texts(spark, root):
 
 def test_toxicity_without_examples(odd_documents):
     """Null and blank texts get the score of texts without n-grams; a single label gives its smoothed share."""
-    labelled = odd_documents.withColumn("label", F.lit(0))
-    assert [r.score for r in score_toxicity(odd_documents, train_toxicity(labelled)).collect()] == pytest.approx([1 / 16] * 14)
-    assert {r.score for r in score_toxicity(odd_documents, train_toxicity(labelled.limit(0))).collect()} == {0.5}
-    often = labelled.crossJoin(odd_documents.sparkSession.range(20))
-    both = train_toxicity(often.withColumn("label", F.col("text").contains("shared").cast("int")))
+    labels = odd_documents.select("doc_id", F.lit(0).alias("label"))
+    assert [r.score for r in score_toxicity(odd_documents, train_toxicity(odd_documents, labels)).collect()] == pytest.approx([1 / 16] * 14)
+    assert {r.score for r in score_toxicity(odd_documents, train_toxicity(odd_documents, labels.limit(0))).collect()} == {0.5}
+    often = odd_documents.crossJoin(odd_documents.sparkSession.range(20))
+    both = train_toxicity(often, odd_documents.select("doc_id", F.col("text").contains("shared").cast("int").alias("label")))
     got = {r.doc_id: r.score for r in score_toxicity(odd_documents, both).collect()}
     assert len(got) == 14 and got[1] == got[2] and min(got[8], got[9], got[12]) > max(got[6], got[11])
 
@@ -84,4 +84,4 @@ def test_empty_tables(odd_documents, items):
     empty = odd_documents.limit(0)
     assert collocations(empty).count() == 0
     assert search(build_index(empty), items).count() == search(build_index(odd_documents), items.limit(0)).count() == 0
-    assert score_toxicity(empty, train_toxicity(empty.withColumn("label", F.lit(1)))).count() == 0
+    assert score_toxicity(empty, train_toxicity(empty, empty.withColumn("label", F.lit(1)))).count() == 0

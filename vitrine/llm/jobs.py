@@ -96,7 +96,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _documents(spark, folder)
     held_out = _held_out(4, 2)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    model = train_toxicity(documents.select("doc_id", "text").where(~held_out).join(labels, "doc_id"))
+    model = train_toxicity(documents, labels.where(~held_out))
     return score_toxicity(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -79,16 +79,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, counts[:, found])], ["feature", "toxic", "other"])
 
 
-def train_toxicity(labelled: DataFrame, least_deviation: float = 3.0, least_ratio: float = 1.0,
+def train_toxicity(documents: DataFrame, labels: DataFrame, most_examples: int = 50_000, least_deviation: float = 3.0, least_ratio: float = 1.0,
                    penalty: float = 1e-3, iterations: int = 60) -> ToxicityModel:
-    """Fit on ``text`` and ``label`` (1 for toxic, 0 for others) of all rows with a label.
+    """Fit on the texts of ``documents`` (``doc_id``, ``text``) by ``labels`` (``doc_id``, ``label``: 1 for toxic, 0 for others).
 
+    A document with several labels is toxic if one of them says so; null labels don't count. If more than
+    ``most_examples`` documents are labelled, a hash of ``doc_id`` chooses about so many of them. Their labels are small
+    enough to be sent to the texts, so no text is shuffled.
     An n-gram's log-count ratio must be ``least_ratio`` and ``least_deviation`` standard deviations from
     zero at least, as more and more ratios differ from zero when texts become many. ``penalty`` weighs the squared weights. If no row or only one label is given, no n-gram
     counts and all texts get the smoothed share of toxic rows as their score.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
+    spark = documents.sparkSession
+    ship_package(spark)
+    known = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    share = most_examples / max(1, known.count())
+    examples = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    rows = documents.select("doc_id", "text").join(F.broadcast(examples), "doc_id").select("text", "label")
     size = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, other = size.get(1, 0), size.get(0, 0)
     none = np.zeros(0)
@@ -104,7 +111,7 @@ def train_toxicity(labelled: DataFrame, least_deviation: float = 3.0, least_rati
     features, ratio = np.array([f for f, _ in chosen], np.int64), np.array([r for _, r in chosen])
     if not chosen:
         return ToxicityModel(features, none, math.log((toxic + 1) / (other + 1)))
-    shared = labelled.sparkSession.sparkContext.broadcast((features, ratio))
+    shared = spark.sparkContext.broadcast((features, ratio))
 
     def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, ratio = shared.value
