@@ -24,6 +24,10 @@ def run_instant(as_of) -> _dt.datetime:
     return _dt.datetime(d.year, d.month, d.day, tzinfo=_dt.timezone.utc)
 
 
+def utc_now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
 def lit_date(value) -> Column:
     return F.lit(as_date(value))
 

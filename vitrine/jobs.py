@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder of source tables.
 
 A job reads the source tables it needs, builds its result with the
-``vitrine.plans`` functions at the default run date, writes the tables that
-the job owns into the warehouse folder (see ``vitrine.session``) and returns
-the result as a DataFrame.
+``vitrine.plans`` functions, writes the tables that the job owns into the
+warehouse folder (see ``vitrine.session``) and returns the result as a
+DataFrame.  Jobs whose result depends on the run date take it as ``as_of``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions import constants as C
-from vitrine.functions.columns import in_window
+from vitrine.functions.columns import in_window, utc_now
 from vitrine.operators import versions
 from vitrine.plans import detail, documents, marts, quality, recommend, refresh, search, shop_reports, stores, summaries, sweep, vectors
 from vitrine.session import use_utc, warehouse_dir
@@ -39,27 +39,27 @@ def _behavior(src: Sources, as_of=C.DEFAULT_AS_OF) -> DataFrame:
 
 # Detail layer ---------------------------------------------------------------
 
-def dim_user(spark: SparkSession, root: str) -> DataFrame:
+def dim_user(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return sinks.replace_table(detail.dim_user(src.shop_users), warehouse_dir(spark), "dim_user")
+    return sinks.replace_table(detail.dim_user(src.shop_users, as_of), warehouse_dir(spark), "dim_user")
 
 
-def dim_product(spark: SparkSession, root: str) -> DataFrame:
+def dim_product(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return sinks.replace_table(detail.dim_product(src.shop_products), warehouse_dir(spark), "dim_product")
+    return sinks.replace_table(detail.dim_product(src.shop_products, as_of), warehouse_dir(spark), "dim_product")
 
 
-def fact_order_detail(spark: SparkSession, root: str) -> DataFrame:
+def fact_order_detail(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    df = _fact(src).withColumn("order_month", _month("order_date"))
+    df = _fact(src, as_of).withColumn("order_month", _month("order_date"))
     out = sinks.replace_table(df, warehouse_dir(spark), "fact_order_detail", partition_by=["order_month"],
                               sort_by=["order_date", "order_id"])
     return out.drop("order_month")
 
 
-def fact_user_behavior(spark: SparkSession, root: str) -> DataFrame:
+def fact_user_behavior(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    df = _behavior(src).withColumn("behavior_month", _month("behavior_date"))
+    df = _behavior(src, as_of).withColumn("behavior_month", _month("behavior_date"))
     out = sinks.replace_table(df, warehouse_dir(spark), "fact_user_behavior", partition_by=["behavior_month"],
                               sort_by=["behavior_date", "product_id"])
     return out.drop("behavior_month")
@@ -78,21 +78,21 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 # Summaries -------------------------------------------------------------------
 
-def _daily(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _daily(spark: SparkSession, df: DataFrame, name: str, as_of) -> DataFrame:
     """Replace the recent window of a daily summary."""
-    return sinks.replace_where(df, warehouse_dir(spark), name, in_window("dt", C.DEFAULT_AS_OF, 30), partition_by=["dt"])
+    return sinks.replace_where(df, warehouse_dir(spark), name, in_window("dt", as_of, 30), partition_by=["dt"])
 
 
-def trade_user_1d(spark: SparkSession, root: str) -> DataFrame:
+def trade_user_1d(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    df = summaries.trade_user_1d(_fact(src))
-    return _daily(spark, df, "trade_user_1d")
+    df = summaries.trade_user_1d(_fact(src, as_of), as_of)
+    return _daily(spark, df, "trade_user_1d", as_of)
 
 
-def product_sale_1d(spark: SparkSession, root: str) -> DataFrame:
+def product_sale_1d(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    df = summaries.product_sale_1d(_fact(src))
-    return _daily(spark, df, "product_sale_1d")
+    df = summaries.product_sale_1d(_fact(src, as_of), as_of)
+    return _daily(spark, df, "product_sale_1d", as_of)
 
 
 def gmv_1d(spark: SparkSession, root: str) -> DataFrame:
@@ -103,10 +103,10 @@ def product_behavior_1d(spark: SparkSession, root: str) -> DataFrame:
     return summaries.product_behavior_1d(_behavior(_src(spark, root)))
 
 
-def product_conversion(spark: SparkSession, root: str) -> DataFrame:
+def product_conversion(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
     return summaries.product_conversion(
-        summaries.product_sale_1d(_fact(src)), summaries.product_behavior_1d(_behavior(src))
+        summaries.product_sale_1d(_fact(src, as_of), as_of), summaries.product_behavior_1d(_behavior(src, as_of)), as_of
     )
 
 
@@ -126,9 +126,9 @@ def doc_growth(spark: SparkSession, root: str) -> DataFrame:
     return summaries.doc_growth(_src(spark, root).doc_chunks)
 
 
-def document_stats(spark: SparkSession, root: str) -> DataFrame:
+def document_stats(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return summaries.document_stats(src.doc_chunks, src.search_requests)
+    return summaries.document_stats(src.doc_chunks, src.search_requests, as_of)
 
 
 # Marts -------------------------------------------------------------------------
@@ -152,14 +152,14 @@ def _portrait(src: Sources, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     return marts.user_portrait(users, rfm, prefs, trade, as_of)
 
 
-def gmv_dashboard(spark: SparkSession, root: str) -> DataFrame:
+def gmv_dashboard(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    df = marts.gmv_dashboard(_trade(src))
+    df = marts.gmv_dashboard(_trade(src, as_of), as_of)
     return sinks.replace_table(df, warehouse_dir(spark), "gmv_dashboard")
 
 
-def gmv_dashboard_approx(spark: SparkSession, root: str) -> DataFrame:
-    return marts.gmv_dashboard(_trade(_src(spark, root)), approx=True).drop("update_time")
+def gmv_dashboard_approx(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return marts.gmv_dashboard(_trade(_src(spark, root), as_of), as_of, approx=True).drop("update_time")
 
 
 def gmv_top_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -172,45 +172,45 @@ def user_preferences(spark: SparkSession, root: str) -> DataFrame:
     return marts.user_preferences(_fact(src), _dim_product(src))
 
 
-def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return marts.rfm_scores(_dim_user(src), _trade(src)).drop("last_dt")
+    return marts.rfm_scores(_dim_user(src), _trade(src, as_of), as_of).drop("last_dt")
 
 
-def user_portrait(spark: SparkSession, root: str) -> DataFrame:
+def user_portrait(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return sinks.replace_table(_portrait(src), warehouse_dir(spark), "user_portrait")
+    return sinks.replace_table(_portrait(src, as_of), warehouse_dir(spark), "user_portrait")
 
 
-def rfm_quantile_segments(spark: SparkSession, root: str) -> DataFrame:
+def rfm_quantile_segments(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return marts.rfm_quantile_segments(marts.rfm_scores(_dim_user(src), _trade(src)))
+    return marts.rfm_quantile_segments(marts.rfm_scores(_dim_user(src), _trade(src, as_of), as_of))
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return marts.top_products(summaries.product_sale_1d(_fact(src)), _dim_product(src))
+    return marts.top_products(summaries.product_sale_1d(_fact(src, as_of), as_of), _dim_product(src))
 
 
-def gmv_trend(spark: SparkSession, root: str) -> DataFrame:
-    return marts.gmv_trend(marts.gmv_dashboard(_trade(_src(spark, root))))
+def gmv_trend(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return marts.gmv_trend(marts.gmv_dashboard(_trade(_src(spark, root), as_of), as_of), as_of)
 
 
-def segment_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.segment_summary(_portrait(_src(spark, root)))
+def segment_summary(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return marts.segment_summary(_portrait(_src(spark, root), as_of))
 
 
-def top_users(spark: SparkSession, root: str) -> DataFrame:
+def top_users(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return marts.top_users(_trade(src), _dim_user(src))
+    return marts.top_users(_trade(src, as_of), _dim_user(src))
 
 
 def catalog_stats(spark: SparkSession, root: str) -> DataFrame:
     return marts.catalog_stats(stores.latest_product_vectors(_src(spark, root).product_vectors))
 
 
-def portrait_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return marts.portrait_leaderboard(_portrait(_src(spark, root)))
+def portrait_leaderboard(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return marts.portrait_leaderboard(_portrait(_src(spark, root), as_of))
 
 
 # Stores and retention -----------------------------------------------------------
@@ -247,13 +247,13 @@ def _retained(spark, df, name, cols, partition_by=None):
     return out.select(*cols)
 
 
-def retain_search_requests_30d(spark: SparkSession, root: str) -> DataFrame:
-    df = stores.retain_search_requests(_src(spark, root).search_requests)
+def retain_search_requests_30d(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    df = stores.retain_search_requests(_src(spark, root).search_requests, as_of)
     return _retained(spark, df, "search_requests", ["query_id", "requested_at"])
 
 
-def retain_served_recs_30d(spark: SparkSession, root: str) -> DataFrame:
-    df = stores.retain_served_recs(_src(spark, root).served_recs)
+def retain_served_recs_30d(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    df = stores.retain_served_recs(_src(spark, root).served_recs, as_of)
     return _retained(spark, df, "served_recs", ["user_id", "product_id", "recommend_time"])
 
 
@@ -264,14 +264,15 @@ def _maintain_chunks(spark: SparkSession, root: str, change, cols: list[str]) ->
     return change(src.doc_chunks).select(*cols)
 
 
-def retain_doc_chunks_6m(spark: SparkSession, root: str) -> DataFrame:
-    return _maintain_chunks(spark, root, stores.retain_doc_chunks, ["doc_id", "chunk_id", "version", "created_at"])
+def retain_doc_chunks_6m(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return _maintain_chunks(spark, root, lambda docs: stores.retain_doc_chunks(docs, as_of),
+                            ["doc_id", "chunk_id", "version", "created_at"])
 
 
-def retain_behavior_fact_6m(spark: SparkSession, root: str) -> DataFrame:
+def retain_behavior_fact_6m(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     from pyspark.sql import functions as F
 
-    df = stores.retain_behavior_fact(_behavior(_src(spark, root))).withColumn("behavior_month", _month("behavior_date"))
+    df = stores.retain_behavior_fact(_behavior(_src(spark, root), as_of), as_of).withColumn("behavior_month", _month("behavior_date"))
     out = sinks.replace_table(df, warehouse_dir(spark), "fact_user_behavior", partition_by=["behavior_month"])
     return out.groupBy("behavior_date").agg(F.count("*").alias("row_count"))
 
@@ -316,38 +317,42 @@ def _all_sources(src: Sources) -> dict[str, DataFrame]:
     return {name: src.table(name) for name in SOURCE_TABLES}
 
 
-def null_ratio_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_ratio_profile(_all_sources(_src(spark, root)))
+def null_ratio_profile(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.null_ratio_profile(_all_sources(_src(spark, root)), as_of)
 
 
-def duplicate_ratio_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_ratio_check(_all_sources(_src(spark, root)))
+def duplicate_ratio_check(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.duplicate_ratio_check(_all_sources(_src(spark, root)), as_of)
 
 
-def freshness_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.freshness_check(_all_sources(_src(spark, root)))
+def freshness_check(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.freshness_check(_all_sources(_src(spark, root)), as_of)
 
 
-def row_volume_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.row_volume_check(_all_sources(_src(spark, root)))
+def row_volume_check(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.row_volume_check(_all_sources(_src(spark, root)), as_of)
 
 
-def count_consistency(spark: SparkSession, root: str) -> DataFrame:
+def count_consistency(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return quality.count_consistency(_all_sources(src), refresh.build_detail(src))
+    return quality.count_consistency(_all_sources(src), refresh.build_detail(src, as_of), as_of)
 
 
-def quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Run the preset checks on the built warehouse, append them to the monitor, list alerts, return them."""
-    src = _src(spark, root)
-    results = sinks.checkpoint_frame(quality.quality_suite(refresh.build_all(src)), warehouse_dir(spark),
-                                     "quality_suite_run")
-    sinks.append_table(results, warehouse_dir(spark), refresh.MONITOR_TABLE)
-    sinks.replace_table(quality.alerts(results), warehouse_dir(spark), "quality_alerts")
+def quality_suite(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, stored: bool = False) -> DataFrame:
+    """Run the preset checks on the warehouse, append them to the monitor, list alerts, return them.
+
+    The tables are built anew from the source; with ``stored`` they are those that the last
+    ``warehouse_refresh`` wrote, so a refresh that did not run shows as a stale table.
+    """
+    src, warehouse = _src(spark, root), warehouse_dir(spark)
+    tables = refresh.stored_tables(spark, warehouse, as_of) if stored else refresh.build_all(src, as_of, utc_now())
+    results = sinks.checkpoint_frame(quality.quality_suite(tables, as_of), warehouse, "quality_suite_run")
+    sinks.append_table(results, warehouse, refresh.MONITOR_TABLE)
+    sinks.replace_table(quality.alerts(results), warehouse, "quality_alerts")
     return results
 
 
-def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
+def anomaly_history(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     """Monitor rows of one suite run per check date over the last week, then their history.
 
     The detail layer does not depend on the check date (apart from load
@@ -361,22 +366,22 @@ def anomaly_history(spark: SparkSession, root: str) -> DataFrame:
     src = _src(spark, root)
     wh = warehouse_dir(spark)
     dwd = {name: sinks.checkpoint_frame(df, wh, f"anomaly_history_{name}")
-           for name, df in refresh.build_detail(src).items()}
+           for name, df in refresh.build_detail(src, as_of).items()}
     runs = []
     for i in range(7, -1, -1):
-        day = C.DEFAULT_AS_OF - dt.timedelta(days=i)
+        day = as_of - dt.timedelta(days=i)
         dws = refresh.build_summaries(dwd, day)
         built = {**dwd, **dws, **refresh.build_marts(dwd, dws, day)}
         runs.append(quality.quality_suite(built, day, with_freshness=False))
-    return quality.anomaly_history(union_all(runs))
+    return quality.anomaly_history(union_all(runs), as_of)
 
 
-def date_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return quality.date_coverage(_fact(_src(spark, root)))
+def date_coverage(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.date_coverage(_fact(_src(spark, root), as_of), as_of)
 
 
-def daily_order_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.daily_order_profile(_fact(_src(spark, root)))
+def daily_order_profile(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.daily_order_profile(_fact(_src(spark, root), as_of), as_of)
 
 
 def status_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -398,12 +403,12 @@ def embedding_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Refresh ------------------------------------------------------------------------------
 
-def ods_to_dwd_sync(spark: SparkSession, root: str) -> DataFrame:
+def ods_to_dwd_sync(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     """Write the four detail tables and report the rows written to each."""
     from pyspark.sql import functions as F
 
     src = _src(spark, root)
-    written = refresh.write_detail(refresh.build_detail(src), warehouse_dir(spark))
+    written = refresh.write_detail(refresh.build_detail(src, as_of), warehouse_dir(spark))
     from vitrine.operators.checks import union_all
 
     return union_all([
@@ -412,17 +417,17 @@ def ods_to_dwd_sync(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.refresh(_src(spark, root), warehouse_dir(spark))
+def warehouse_refresh(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF, layers: str = "full") -> DataFrame:
+    return refresh.refresh(_src(spark, root), warehouse_dir(spark), as_of, layers)
 
 
 # Recommendations ----------------------------------------------------------------------
 
-def rule_recommend(spark: SparkSession, root: str) -> DataFrame:
+def rule_recommend(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     """Write the portrait mart, then score the catalogue against it (the portrait is read several times)."""
     src = _src(spark, root)
-    portrait = sinks.replace_table(_portrait(src), warehouse_dir(spark), "user_portrait")
-    df = recommend.rule_recommend(portrait, _dim_product(src))
+    portrait = sinks.replace_table(_portrait(src, as_of), warehouse_dir(spark), "user_portrait")
+    df = recommend.rule_recommend(portrait, _dim_product(src), as_of=as_of)
     return sinks.replace_table(df, warehouse_dir(spark), "product_recommend")
 
 
@@ -431,9 +436,9 @@ def user_profile_text(spark: SparkSession, root: str) -> DataFrame:
     return recommend.user_profile_text(_fact(src), _dim_product(src))
 
 
-def popular_products(spark: SparkSession, root: str) -> DataFrame:
+def popular_products(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return recommend.popular_products(summaries.product_sale_1d(_fact(src)), _dim_product(src))
+    return recommend.popular_products(summaries.product_sale_1d(_fact(src, as_of), as_of), _dim_product(src))
 
 
 def recommend_feedback(spark: SparkSession, root: str) -> DataFrame:

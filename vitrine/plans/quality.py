@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import constants as C
-from vitrine.functions.columns import in_window, lit_date, lit_ts, run_instant, utc_date
+from vitrine.functions.columns import in_window, lit_date, lit_ts, utc_date, utc_now
 from vitrine.operators import checks as K
 from vitrine.plans.detail import FACT_ORDER_DETAIL_SQL, FACT_USER_BEHAVIOR_SQL
 from vitrine.plans.sqlparts import with_views
@@ -97,8 +97,11 @@ def count_consistency(sources: Mapping[str, DataFrame], targets: Mapping[str, Da
 
 def quality_suite(built: Mapping[str, DataFrame], as_of=C.DEFAULT_AS_OF, run_time: _dt.datetime | None = None,
                   with_freshness: bool = True) -> DataFrame:
-    """The fourteen preset checks on seven built tables, stamped with ``create_time``."""
-    now = run_time or run_instant(as_of)
+    """The fourteen preset checks on seven built tables, stamped with ``create_time``.
+
+    Freshness counts the hours from a table's load to ``run_time``, by default the present.
+    """
+    now = run_time or utc_now()
     frames = []
     for name, cks in SUITE_CHECKS.items():
         chosen = [c for c in cks if with_freshness or c.kind != "freshness"]

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import constants as C
-from vitrine.functions.columns import in_window
+from vitrine.functions.columns import in_window, utc_now
 from vitrine.plans import detail, marts, quality, recommend, summaries
 from vitrine.sources import sinks
 from vitrine.sources.tables import Sources
@@ -91,6 +91,12 @@ def write_marts(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]
     return {name: sinks.replace_table(df, root, name) for name, df in tables.items()}
 
 
+def stored_tables(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The tables of the preset checks as the last refresh left them, the summaries for the window up to ``as_of``."""
+    tables = _read(spark, root, quality.SUITE_CHECKS)
+    return {n: df.where(_window_dates(as_of)) if n in ("trade_user_1d", "product_sale_1d") else df for n, df in tables.items()}
+
+
 def _read(src_root_spark, root: str, names) -> dict[str, DataFrame]:
     return {n: sinks.read_table(src_root_spark, root, n) for n in names}
 
@@ -102,11 +108,11 @@ def refresh(src: Sources, root: str, as_of=C.DEFAULT_AS_OF, layers: str = "full"
     ``full``: detail, summaries, marts and recommendations, then the quality
     suite (appended to the monitor).  ``dws``: the two summaries from the
     written detail tables.  ``ads``: marts and recommendations from the
-    written summaries.
+    written summaries.  ``load_time`` stamps the tables, by default with the present.
     """
     if layers not in ("full", "dws", "ads"):
         raise ValueError("layers must be 'full', 'dws' or 'ads'")
-    spark = src.spark
+    spark, load_time = src.spark, load_time or utc_now()
     written: list[tuple[str, str, DataFrame]] = []
     if layers == "full":
         dwd = write_detail(build_detail(src, as_of, load_time), root)
@@ -125,7 +131,7 @@ def refresh(src: Sources, root: str, as_of=C.DEFAULT_AS_OF, layers: str = "full"
         written += [("ads", n, df) for n, df in ads.items()]
     if layers == "full":
         built = {**dwd, **dws, **ads}
-        checks = quality.quality_suite(built, as_of, run_time=load_time)
+        checks = quality.quality_suite(built, as_of)
         sinks.append_table(checks, root, MONITOR_TABLE)
         written.append(("quality", MONITOR_TABLE, checks))
     frames = [
