@@ -184,7 +184,8 @@ def user_portrait(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> Data
 
 def rfm_quantile_segments(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:
     src = _src(spark, root)
-    return marts.rfm_quantile_segments(marts.rfm_scores(_dim_user(src), _trade(src, as_of), as_of))
+    scores = marts.rfm_scores(_dim_user(src), _trade(src, as_of), as_of)
+    return marts.rfm_quantile_segments(sinks.checkpoint_frame(scores, warehouse_dir(spark), "rfm_scores"))
 
 
 def top_products(spark: SparkSession, root: str, as_of=C.DEFAULT_AS_OF) -> DataFrame:

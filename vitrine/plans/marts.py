@@ -13,6 +13,7 @@ from vitrine.functions import constants as C
 from vitrine.functions.columns import (
     in_window, is_paid, lit_date, lit_ts, money, price_band, ratio, round_half_up, run_instant,
 )
+from vitrine.operators.medians import medians
 from vitrine.plans.detail import DIM_PRODUCT_SQL, DIM_USER_SQL, FACT_ORDER_DETAIL_SQL
 from vitrine.plans.sqlparts import with_views
 from vitrine.plans.summaries import PAID_SQL, PRODUCT_SALE_1D_SQL, TRADE_USER_1D_SQL
@@ -195,16 +196,12 @@ def user_portrait(users: DataFrame, rfm: DataFrame, prefs: DataFrame | None, tra
 
 
 def rfm_quantile_segments(rfm: DataFrame) -> DataFrame:
-    """Eight segments from the medians of recency, frequency and monetary.
+    """Eight segments from the exact medians of recency, frequency and monetary.
 
-    The three medians are one global aggregate, attached as scalar subqueries.
+    ``rfm`` is read several times, so it should be a written table.
     """
-    med = rfm.agg(
-        F.percentile(F.col("recency").cast("double"), F.lit(0.5)).alias("r"),
-        F.percentile(F.col("frequency").cast("double"), F.lit(0.5)).alias("f"),
-        F.percentile(F.col("monetary").cast("double"), F.lit(0.5)).alias("m"),
-    )
-    r_med, f_med, m_med = (med.select(c).scalar() for c in ("r", "f", "m"))
+    middle = medians(rfm, "recency", "frequency", "monetary")
+    r_med, f_med, m_med = (F.lit(middle[c]).cast("double") for c in ("recency", "frequency", "monetary"))
     r_good = F.coalesce(F.col("recency") <= r_med, F.lit(False))
     f_high = F.coalesce(F.col("frequency") >= f_med, F.lit(False))
     m_high = F.coalesce(F.col("monetary") >= m_med, F.lit(False))
