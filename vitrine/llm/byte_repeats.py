@@ -1,7 +1,7 @@
 """Long byte strings that occur more than once, found in suffix orders built by hash comparison.
 
-Texts are sharded by the anchors of their passages, so that equal passages meet in one
-shard. There, the texts after the anchors are sorted as suffixes, and the texts before them
+Texts are sharded by the anchors of their passages and by what stands beside them, so that
+equal passages meet in one shard, and a common line with other text around it makes no large one. There, the texts after the anchors are sorted as suffixes, and the texts before them
 as reversed prefixes. Two of them are compared by a binary search for their common
 extension over polynomial hashes, and each extension that counts is verified byte by byte.
 """
@@ -22,6 +22,8 @@ from vitrine.session import ship_package
 
 WINDOW_BYTES = 400
 ANCHOR_BYTES = 32
+#: A window has as many bytes before its anchor or after it, at least.
+BESIDE = (WINDOW_BYTES - ANCHOR_BYTES) // 2
 
 
 class Suffixes:
@@ -91,7 +93,7 @@ def _repeated_windows(shard: pa.Table) -> pa.RecordBatch:
     data, offsets = joined_bytes(shard.column("piece").combine_chunks())
     start, end = offsets[:-1], offsets[1:] - 1
     anchor = start + column("anchor_at")
-    _, group = np.unique(column("anchor"), return_inverse=True)
+    _, group = np.unique(column("shard"), return_inverse=True)
     windows, before = column("windows").astype(np.int64), column("anchor_at").astype(np.int64)
     n = len(start)
     after = Suffixes(data, anchor, end, group)
@@ -147,6 +149,18 @@ def _repeated_windows(shard: pa.Table) -> pa.RecordBatch:
         ["anchor", "content", "repeats"])
 
 
+def _sharded(pieces: DataFrame) -> DataFrame:
+    """Each stretch in the ``shard`` of its anchor and the bytes after it, and in that of the bytes before it.
+
+    Equal windows share one of the two.
+    """
+    at, size = F.col("anchor_at"), F.lit(BESIDE)
+    beside = lambda side, start: F.xxhash64("anchor", F.lit(side), F.substring("piece", start + 1, size))
+    after = F.when(F.octet_length("piece") >= at + ANCHOR_BYTES + BESIDE, beside("after", at + ANCHOR_BYTES))
+    before = F.when(at >= BESIDE, beside("before", at - BESIDE))
+    return pieces.withColumn("shard", F.explode(F.array_compact(F.array(after, before))))
+
+
 def _find(texts: pa.Array) -> tuple:
     data, offsets = joined_bytes(texts)
     padded = np.concatenate([data, np.zeros(ANCHOR_BYTES + 8, np.uint8)])
@@ -200,8 +214,8 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     shared = shared_stretches(documents, _find)
     ranges = "array<struct<start: long, end: long>>"
-    found = written(solved(contents(documents, shared, _cut), _repeated_windows,
-                           f"anchor long, content long, repeats {ranges}"), "repeats")
+    found = written(solved(_sharded(contents(documents, shared, _cut)), _repeated_windows,
+                           f"anchor long, content long, repeats {ranges}", by="shard").where(F.size("repeats") > 0), "repeats")
     span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("end"))
     whole = shared.where("same").select("doc_id", F.array(span(F.col("first"), F.col("first") + F.col("windows") + WINDOW_BYTES - 1)).alias("spans"))
     some = (shared.where("not same").join(found, ["anchor", "content"])

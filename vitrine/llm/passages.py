@@ -106,16 +106,17 @@ def contents(documents: DataFrame, shared: DataFrame, cut: Callable[[pa.Array, l
             .mapInArrow(pieces, "anchor long, content long, times long, first long, windows int, anchor_at int, doc_id long, piece binary"))
 
 
-def solved(pieces: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str, least_rows: int = 4096) -> DataFrame:
-    """Apply ``solve`` to the stretches of whole anchors, many anchors at a time."""
+def solved(pieces: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schema: str, least_rows: int = 4096,
+           by: str = "anchor") -> DataFrame:
+    """Apply ``solve`` to the stretches of whole groups, which share ``by``, many groups at a time."""
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
-            anchor = batch.column("anchor").to_numpy()
-            # rows before the last anchor of the batch belong to anchors that are complete
-            cut = int(np.searchsorted(anchor != anchor[-1], False)) if anchor[0] == anchor[-1] else int(np.flatnonzero(anchor != anchor[-1])[-1]) + 1
+            group = batch.column(by).to_numpy()
+            # rows before the last group of the batch belong to groups that are complete
+            cut = int(np.searchsorted(group != group[-1], False)) if group[0] == group[-1] else int(np.flatnonzero(group != group[-1])[-1]) + 1
             if cut and sum(b.num_rows for b in waiting) + cut >= least_rows:
                 yield solve(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
                 waiting = [batch.slice(cut)]
@@ -124,4 +125,4 @@ def solved(pieces: DataFrame, solve: Callable[[pa.Table], pa.RecordBatch], schem
         if waiting:
             yield solve(pa.Table.from_batches(waiting))
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(groups, schema)
+    return pieces.repartition(by).sortWithinPartitions(by).mapInArrow(groups, schema)
