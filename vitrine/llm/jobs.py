@@ -13,7 +13,7 @@ from vitrine.llm.exact_duplicates import DigestIndex
 from vitrine.llm.languages import identify_languages, train_languages
 from vitrine.llm.mixing import document_sizes, mix, taken_words
 from vitrine.llm.near_duplicates import near_duplicates
-from vitrine.llm.pieces import Pieces, encode_texts
+from vitrine.llm.pieces import Pieces, encode_texts, fit_likelihoods
 from vitrine.llm.quality import score_quality, train_quality
 from vitrine.llm.ranking import build_index, search
 from vitrine.llm.secrets import KINDS, find_secrets
@@ -75,8 +75,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document as SentencePiece ids, with its three best segmentations."""
-    return encode_texts(_documents(spark, folder), Pieces.load())
+    """Every document as SentencePiece ids, with its three most likely segmentations."""
+    documents = _documents(spark, folder)
+    return encode_texts(documents, fit_likelihoods(documents, Pieces.load()))
 
 
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,13 @@
-"""SentencePiece encoding with the n best segmentations of a text, and decoding.
+"""SentencePiece encoding with the n most likely segmentations of a text, and decoding.
 
-A model of merges (BPE) numbers its pieces in the order in which they were learnt. Its best
-segmentation joins neighbours in that order, as SentencePiece does. The others bar pieces
-of it from their places and join again; the later a piece was learnt, the less barring it costs.
+The pieces that match a text form a lattice. A forward Viterbi pass gives the best score up to
+every place; a backward A* search from the end uses those scores as its exact heuristic and so
+meets the segmentations from most to least likely.
 
-In a model of likelihoods (unigram), the pieces that match a text form a lattice. A forward
-Viterbi pass gives the best score up to every place; a backward A* search from the end uses
-those scores as its exact heuristic and so meets the segmentations from best to worst.
+A model of likelihoods (unigram) comes with the pieces' log-probabilities, and its encoding of a text is the
+most likely one. A model of merges (BPE) only numbers its pieces in the order in which they were
+learnt, and joins neighbours in that order. ``fit_likelihoods`` gives its pieces log-probabilities from how often
+that encoding uses them in a corpus.
 
 No piece reaches over the
 beginning of a run of spaces or over a line feed, and in most models none holds both letters
@@ -21,7 +22,8 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from operator import itemgetter
 
@@ -29,6 +31,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.llm.words import slices
 from vitrine.session import ship_package
@@ -38,15 +41,17 @@ _UNIT = re.compile(r" *[^ \n]+|\n| +")
 _LETTERS_APART = re.compile(r" *(?:[^\W\d_¹²³]+|(?:[\d_¹²³]|[^\w \n])+)|\n| +")
 _BYTE_PENALTY = 10.0
 _MOST_KEPT = 2_000_000
+_MOST_COUNTED = 500_000
 
 
 class Pieces:
     """The pieces of a SentencePiece model with byte fallback, as plain values that can be sent to tasks.
 
-    With ``merges``, the scores are negated places in the order of merges, else log-probabilities.
+    ``texts`` has the id and log-probability of each piece. ``merges`` tells a model of merges from one of
+    likelihoods and has the score of each piece there, higher for those learnt earlier.
     """
 
-    def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int], merges: bool = False):
+    def __init__(self, texts: dict[str, tuple[int, float]], bytes_: list[int], merges: dict[str, float] | None = None):
         self.texts, self.bytes, self.merges = texts, bytes_, merges
         self.characters = {text for text in texts if len(text) == 1}
         self.unit = _LETTERS_APART if all(map(_LETTERS_APART.fullmatch, texts)) else _UNIT
@@ -55,12 +60,13 @@ class Pieces:
             self.matches.add_word(text, (len(text), score, (i,)))
         self.matches.make_automaton()
         self.byte_score = min((score for _, score in texts.values()), default=0.0) - _BYTE_PENALTY
-        latest_first = sorted(texts.values(), key=lambda piece: (piece[1], -piece[0])) if merges else []
-        self.cost = {i: float(k) for k, (i, _) in enumerate(latest_first, 1)}
 
     @classmethod
     def load(cls, path: str | None = None) -> Pieces:
-        """Read a model file; by default the one in the folder that TOKENIZER_DIR names."""
+        """Read a model file; by default the one in the folder that TOKENIZER_DIR names.
+
+        All pieces of a model of merges are equally likely until ``fit_likelihoods`` has counted them.
+        """
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
@@ -70,22 +76,31 @@ class Pieces:
                 bytes_[int(model.id_to_piece(i)[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 texts[model.id_to_piece(i).replace("▁", " ")] = (i, model.get_score(i))
-        return cls(texts, bytes_, merges=all(score.is_integer() for _, score in texts.values()))
+        if not all(score.is_integer() for _, score in texts.values()):
+            return cls(texts, bytes_)
+        merges = {text: score for text, (_, score) in texts.items()}
+        return cls(texts, bytes_, merges).counted({})
+
+    def counted(self, counts: dict[int, int]) -> Pieces:
+        """The same pieces with log-probabilities from how often each id occurs; every piece counts once more than it does."""
+        total = math.log(sum(counts.get(i, 0) + 1 for i, _ in self.texts.values()) or 1)
+        texts = {text: (i, math.log(counts.get(i, 0) + 1) - total) for text, (i, _) in self.texts.items()}
+        return Pieces(texts, self.bytes, self.merges)
 
     @property
-    def values(self) -> tuple[dict[str, tuple[int, float]], list[int], bool]:
+    def values(self) -> tuple[dict[str, tuple[int, float]], list[int], dict[str, float] | None]:
         """What the constructor takes."""
         return self.texts, self.bytes, self.merges
 
-    def _merged(self, unit: str, barred: frozenset[tuple[int, int]] = frozenset()) -> list[tuple[int, int]]:
-        """Bounds of the pieces that a unit's characters merge into, none of them at a barred place."""
+    def merged(self, unit: str) -> list[int]:
+        """Ids of a unit when neighbours are joined in the order of merges."""
         end, before = list(range(1, len(unit) + 1)), list(range(-1, len(unit)))
         queue: list[tuple[float, int, int, int]] = []
 
         def offer(start: int, middle: int) -> None:
-            piece = self.texts.get(unit[start:end[middle]])
-            if piece and (start, end[middle]) not in barred:
-                heapq.heappush(queue, (-piece[1], start, middle, end[middle]))
+            score = self.merges.get(unit[start:end[middle]])
+            if score is not None:
+                heapq.heappush(queue, (-score, start, middle, end[middle]))
 
         for middle in range(1, len(unit)):
             offer(middle - 1, middle)
@@ -98,36 +113,13 @@ class Pieces:
                 offer(before[start], start)
             if stop < len(unit):
                 offer(start, stop)
-        found, start = [], 0
+        ids: list[int] = []
+        start = 0
         while start < len(unit):
-            found.append((start, end[start]))
+            text = unit[start:end[start]]
+            ids += self.texts[text][:1] if text in self.texts else [self.bytes[b] for b in text.encode("utf-8", "surrogatepass")]
             start = end[start]
-        return found
-
-    def _ids(self, unit: str, bounds: list[tuple[int, int]]) -> tuple[int, ...]:
-        ids: list[int] = []
-        for start, end in bounds:
-            piece = self.texts.get(unit[start:end])
-            ids += piece[:1] if piece else [self.bytes[b] for b in unit[start:end].encode("utf-8", "surrogatepass")]
-        return tuple(ids)
-
-    def _costs(self, unit: str, bounds: list[tuple[int, int]]) -> list[tuple[float, tuple[int, int]]]:
-        """What it costs to bar each piece of several characters: how many were learnt since, and one."""
-        return [(self.cost[self.texts[unit[a:b]][0]], (a, b)) for a, b in bounds if b - a > 1]
-
-    def _n_merged(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` segmentations of a unit that bar the least, as ``n_best`` returns them."""
-        found: dict[tuple[int, ...], float] = {}
-        queue, seen = [(0.0, 0, frozenset())], {frozenset()}
-        while queue and len(found) < n:
-            cost, _, barred = heapq.heappop(queue)
-            bounds = self._merged(unit, barred)
-            found.setdefault(self._ids(unit, bounds), 0.0 - cost)
-            for more, place in self._costs(unit, bounds):
-                if (wider := barred | {place}) not in seen:
-                    seen.add(wider)
-                    heapq.heappush(queue, (cost + more, len(seen), wider))
-        return [(score, ids) for ids, score in found.items()]
+        return ids
 
     def _arcs(self, unit: str) -> list[tuple[int, tuple[int, float, tuple[int, ...]]]]:
         """The lattice of a unit by last character: length, score and ids of each piece; bytes where none fits."""
@@ -145,9 +137,6 @@ class Pieces:
 
         The second best leaves the best one at a single place, by the next best way to get there.
         """
-        if self.merges:
-            bounds = self._merged(unit)
-            return self._ids(unit, bounds), 0.0, min(self._costs(unit, bounds), default=(math.inf,))[0]
         first = [0.0] + [-math.inf] * len(unit)
         second = [-math.inf] * len(first)
         came: list[tuple[int, tuple[int, ...]]] = [(0, ())] * len(first)
@@ -174,8 +163,6 @@ class Pieces:
         Of the arcs into a place, the search takes the best and queues only the next one, with
         the score of the best whole segmentation that uses it.
         """
-        if self.merges:
-            return self._n_merged(unit, n)
         best = [0.0] + [-math.inf] * len(unit)
         arcs: list[list[tuple[float, int, float, tuple[int, ...]]]] = [[] for _ in best]
         for last, (size, score, ids) in self._arcs(unit):
@@ -214,8 +201,26 @@ class Pieces:
         return b"".join(map(self._spelled.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+class _Rows:
+    """Rows of ids in one flat array."""
+
+    def __init__(self):
+        self.ids, self.ends = array("i"), array("q", [0])
+
+    def append(self, ids: Iterable[int]) -> None:
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+
+    def take(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered rows one after the other, and where each row begins, and the last one's end."""
+        ids, ends = np.array(self.ids), np.array(self.ends)
+        size = ends[number + 1] - ends[number]
+        bounds = np.concatenate([[0], np.cumsum(size)])
+        return ids[np.arange(bounds[-1]) + np.repeat(ends[number] - bounds[:-1], size)], bounds
+
+
 class _Units(dict):
-    """Numbers of units, with the best segmentation of each in flat arrays, found when first met."""
+    """Numbers of units, with the model's own and the most likely segmentation of each, found when first met."""
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
@@ -223,13 +228,15 @@ class _Units(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.ids, self.ends = array("i"), array("q", [0])
+        self.likeliest = _Rows()
+        self.own = _Rows() if self.pieces.merges else self.likeliest
         self.scores, self.losses = array("d"), array("d")
 
     def __missing__(self, unit: str) -> int:
         ids, score, loss = self.pieces.best(unit)
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
+        self.likeliest.append(ids)
+        if self.pieces.merges:
+            self.own.append(self.pieces.merged(unit))
         self.scores.append(score)
         self.losses.append(loss)
         number = self[unit] = len(self)
@@ -263,38 +270,72 @@ def _alternatives(units: list[str], loss: np.ndarray, bounds: np.ndarray, total:
         for u, own, c in zip(places, ways, choice) if c]} for lost, choice in found[1:]]
 
 
-def _encoded(texts: list[str | None], known: _Units, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:
-    """Ids of all texts in a row, where each text's begin, the texts' scores and their alternatives."""
+def _encoded(texts: list[str | None], known: _Units, n: int) -> tuple[pa.Array, pa.Array, pa.Array, list[list[dict]]]:
+    """Each text's own pieces, its likeliest ones, their score and the alternatives."""
     pieces = known.pieces
     units = [pieces.unit.findall(" " + text) if text else [] for text in texts]
     first = np.cumsum([0, *map(len, units)])
     number = np.fromiter(map(known.__getitem__, chain.from_iterable(units)), np.int64, first[-1])
-    ids, ends, scores, losses = map(np.array, (known.ids, known.ends, known.scores, known.losses))
-    size = ends[number + 1] - ends[number]
-    bounds = np.concatenate([[0], np.cumsum(size)])
-    best = ids[np.arange(bounds[-1]) + np.repeat(ends[number] - bounds[:-1], size)]
-    total = np.bincount(np.repeat(np.arange(len(texts)), np.diff(first)), scores[number], len(texts))
-    loss = losses[number]
-    others = [_alternatives(own, loss[a:b], bounds[a:b + 1], t, pieces, n) if own else []
-              for own, a, b, t in zip(units, first[:-1].tolist(), first[1:].tolist(), total.tolist())]
-    return best, bounds[first], total, others
+    scores, loss = np.array(known.scores)[number], np.array(known.losses)[number]
+    total = np.bincount(np.repeat(np.arange(len(texts)), np.diff(first)), scores, len(texts))
+    likeliest, bounds = known.likeliest.take(number)
+    own, own_bounds = known.own.take(number)
+    others = [_alternatives(u, loss[a:b], bounds[a:b + 1], t, pieces, n) if u else []
+              for u, a, b, t in zip(units, first[:-1].tolist(), first[1:].tolist(), total.tolist())]
+    listed = lambda ids, ends: pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(ids, pa.int32()))
+    return listed(own, own_bounds), listed(likeliest, bounds), pa.array(total), others
 
 
 _CHANGE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("pieces", pa.list_(pa.int32()))])
 _ALTERNATIVE = pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))])
-SCHEMA = ("doc_id long, pieces array<int>, score double, "
+SCHEMA = ("doc_id long, pieces array<int>, likeliest array<int>, score double, "
           "alternatives array<struct<score: double, changes: array<struct<first: int, last: int, pieces: array<int>>>>>, restored boolean")
 
 
+def fit_likelihoods(documents: DataFrame, pieces: Pieces) -> Pieces:
+    """Give the pieces of a model of merges log-probabilities from its encoding of all documents.
+
+    Reads ``text``. Each task returns one count per piece, so only as many numbers as the model has
+    pieces reach the driver. Without texts all pieces are equally likely. A model of likelihoods stays as it is.
+    """
+    if not pieces.merges:
+        return pieces
+    ship_package(documents.sparkSession)
+    shared = documents.sparkSession.sparkContext.broadcast(pieces.values)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Pieces(*shared.value)
+        units: Counter[str] = Counter()
+        found: Counter[int] = Counter()
+
+        def encode_units() -> None:
+            for unit, times in units.items():
+                for i in own.merged(unit):
+                    found[i] += times
+            units.clear()
+
+        for batch in batches:
+            for part in slices(batch, most_bytes=2 << 20):
+                for text in filter(None, part.column("text").to_pylist()):
+                    units.update(own.unit.findall(" " + text))
+                if len(units) > _MOST_COUNTED:
+                    encode_units()
+        encode_units()
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.int64())], ["piece", "n"])
+
+    counts = documents.select("text").mapInArrow(count, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    return pieces.counted({row.piece: row.n for row in counts.collect()})
+
+
 def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataFrame:
-    """Encode each text and name its next best segmentations.
+    """Encode each text and name its ``n_best`` most likely segmentations.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, the best
-    ``pieces`` with their ``score``, ``alternatives`` (second to ``n_best``-th best, each as changes to
-    ``pieces``), and ``restored``: whether decoding gives the text back. Under a model of merges the
-    best pieces are SentencePiece's own and score 0, and the others score minus what they bar. A text's own
+    Takes ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``, the model's own
+    ``pieces``, the ``likeliest`` segmentation with its ``score`` (the same one unless the model is one of merges),
+    ``alternatives`` (second to ``n_best``-th most likely, each as changes to ``likeliest``), and
+    ``restored``: whether decoding ``pieces`` gives the text back. A text's own
     "▁" is written in bytes, as its piece would be read as a space. A null or empty text has
-    no pieces and score 0. An empty table gives no rows.
+    no pieces and score 0. An empty table gives no rows; repeated rows are encoded alike.
     """
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(pieces.values)
@@ -304,15 +345,14 @@ def encode_texts(documents: DataFrame, pieces: Pieces, n_best: int = 3) -> DataF
         known = _Units(own)
         for batch in batches:
             for part in slices(batch, most_bytes=2 << 20):
-                if len(known.ids) > _MOST_KEPT:
+                if len(known.likeliest.ids) > _MOST_KEPT:
                     known.forget()
                 texts = part.column("text").to_pylist()
-                ids, first, scores, others = _encoded(texts, known, n_best)
-                restored = [own.decode(ids[a:b].tolist()) == (text or "") for text, a, b in zip(texts, first, first[1:])]
+                ids, likeliest, scores, others = _encoded(texts, known, n_best)
+                restored = [own.decode(row.values.to_numpy().tolist()) == (text or "") for text, row in zip(texts, ids)]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())),
-                    pa.array(scores), pa.array(others, pa.list_(_ALTERNATIVE)), pa.array(restored, pa.bool_()),
-                ], ["doc_id", "pieces", "score", "alternatives", "restored"])
+                    part.column("doc_id"), ids, likeliest, scores, pa.array(others, pa.list_(_ALTERNATIVE)), pa.array(restored, pa.bool_()),
+                ], ["doc_id", "pieces", "likeliest", "score", "alternatives", "restored"])
 
     return documents.select("doc_id", "text").mapInArrow(encode, SCHEMA)
 
