@@ -1,7 +1,7 @@
 """Passages of words that an earlier document has, found by backward search in FM-indexes.
 
-Texts are sharded by the anchors of their passages, so that equal passages meet in one
-shard. Each shard's passages are indexed: a suffix order, its Burrows-Wheeler transform in
+Texts are sharded by the anchors of their passages and by the words beside them, so that equal passages
+meet in one shard, and a common phrase with other text around it makes no large one. Each shard's passages are indexed: a suffix order, its Burrows-Wheeler transform in
 a wavelet matrix of packed bits, and symbol counts. All passages are then streamed
 through the index; a window's interval of suffixes names every document that has it.
 """
@@ -22,6 +22,8 @@ from vitrine.session import ship_package
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
+#: A window has as many words before its anchor or after it, at least.
+BESIDE = (WINDOW_WORDS - ANCHOR_WORDS) // 2
 
 
 class FMIndex:
@@ -97,6 +99,18 @@ def _cut(texts: pa.Array, wanted: list) -> list[bytes]:
             for at, own in zip(found.first, wanted) for s in own]
 
 
+def _sharded(pieces: DataFrame) -> DataFrame:
+    """Each stretch in the ``shard`` of its anchor and the words after it, and in that of the words before it.
+
+    Equal windows share one of the two.
+    """
+    own, at = F.split(F.col("piece").cast("string"), r"[\x20\x09-\x0D]+"), F.col("anchor_at")
+    beside = lambda side, start: F.xxhash64("anchor", F.lit(side), F.slice(own, start + 1, F.lit(BESIDE)))
+    after = F.when(F.col("windows") + WINDOW_WORDS - 1 >= at + ANCHOR_WORDS + BESIDE, beside("after", at + ANCHOR_WORDS))
+    before = F.when(at >= BESIDE, beside("before", at - BESIDE))
+    return pieces.withColumn("shard", F.explode(F.array_compact(F.array(after, before))))
+
+
 def _first_documents(shard: pa.Table) -> pa.RecordBatch:
     """For each stretch, the smallest doc_id that has each of its windows."""
     found = words(shard.column("piece").combine_chunks())
@@ -155,8 +169,8 @@ def remove_repeated_words(documents: DataFrame) -> DataFrame:
     ship_package(documents.sparkSession)
     documents = documents.select("doc_id", "text")
     shared = shared_stretches(documents, _find).where("doc_id > low_doc or not same")
-    first = written(solved(contents(documents, shared, _cut), _first_documents,
-                           "anchor long, content long, first_docs array<long>"), "first-documents")
+    first = written(solved(_sharded(contents(documents, shared, _cut)), _first_documents,
+                           "anchor long, content long, first_docs array<long>", by="shard"), "first-documents")
     later = F.filter(F.transform("first_docs", lambda d, i: F.when(d < F.col("doc_id"), i)), lambda i: i.isNotNull())
     span = lambda a, b: F.struct(a.cast("long").alias("start"), b.cast("long").alias("end"))
     whole = shared.where("same").select("doc_id", F.array(span(F.col("first"), F.col("first") + F.col("windows") + WINDOW_WORDS - 1)).alias("spans"))
