@@ -16,7 +16,7 @@ from vitrine.llm.exact_duplicates import DigestIndex
 from vitrine.llm.languages import UNKNOWN, identify_languages, train_languages
 from vitrine.llm.mixing import document_sizes, mix, mixed_documents
 from vitrine.llm.near_duplicates import near_duplicates
-from vitrine.llm.pieces import Pieces, encode_texts
+from vitrine.llm.pieces import Pieces, encode_texts, fit_likelihoods
 from vitrine.llm.store import new_folder, written
 
 
@@ -63,7 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the texts into SentencePiece ids."""
-    return encode_texts(docs, Pieces.load())
+    return encode_texts(docs, fit_likelihoods(docs, Pieces.load()))
 
 
 STAGES = [
