@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vitrine.operators.ivf import Cells, build_ivf, open_cells, probe_cells
 from vitrine.operators.knn import VectorScorer, blocked_top_k
 from vitrine.plans import search
 from vitrine.plans.stores import latest_product_vectors
@@ -82,3 +83,45 @@ def test_recall_with_several_lists(spark):
         have.setdefault(r.query_id, set()).add(r.product_id)
     recall = np.mean([len(want[q] & have.get(q, set())) / len(want[q]) for q in want])
     assert recall >= 0.9, recall
+
+
+def test_large_lists_are_split_without_changing_the_result(spark, root, index):
+    vectors, cents, assignment = index
+    reqs = spark.read.parquet(f"{root}/search_requests.parquet")
+    rows = lambda found: sorted((r.query_id, r.rank, r.product_id) for r in found.collect())
+    cells = Cells(assignment, len(cents), max_members=3)
+    sizes = assignment.groupBy(cells.cell_of("product_id").alias("cell")).count().collect()
+    assert cells.parts.max() > 1 and max(r["count"] for r in sizes) < cells.members.max()
+    assert rows(search.ann_search(reqs, vectors, cents, assignment, max_members=3)) == rows(
+        search.ann_search(reqs, vectors, cents, assignment))
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_only_lists_that_can_change_the_result_are_read(spark, size):
+    # Made-up catalogue: vectors around 40 directions.
+    rng = np.random.default_rng(size)
+    middles = rng.normal(size=(40, 16))
+    items = (middles[rng.integers(0, 40, size)] + rng.normal(scale=0.2, size=(size, 16))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "product_id long, embedding array<float>").cache()
+    cents, assignment = build_ivf(table, dim=16, n_lists=32)
+    assignment = assignment.cache()
+    cells = Cells(assignment, len(cents), max_members=1_000)
+    asked = items[rng.integers(0, size, 50)] + rng.normal(scale=0.2, size=(50, 16))
+    queries = probe_cells(spark.createDataFrame([(i, v.tolist(), 10) for i, v in enumerate(asked)],
+                                                "query_id long, query_vector array<float>, top_k int"),
+                          "query_vector", "top_k", cents, cells, len(cents))
+    members = table.join(assignment.select("product_id", "list_id"), "product_id").withColumn("cell", cells.cell_of("product_id"))
+    top = lambda q, visited: blocked_top_k(q, members, VectorScorer(), candidate_cell=F.col("cell"), query_cells=F.col(visited))
+    near = top(queries, "_near").cache()
+    opened = open_cells(queries, near, "query_id", "top_k").cache()
+    found: dict = {}
+    for r in near.unionByName(top(opened, "_open")).collect():
+        found.setdefault(r.query_id, []).append((-r.score, r.product_id))
+    unit = items.astype(float) / np.linalg.norm(items.astype(float), axis=1, keepdims=True)
+    for i, v in enumerate(asked.astype(np.float32).astype(float)):
+        scores = unit @ v
+        assert {p for _, p in sorted(found[i])[:10]} == set(np.argsort(-scores, kind="stable")[:10])
+    in_cell = {r.cell: r["count"] for r in members.groupBy("cell").count().collect()}
+    read = sum(in_cell.get(c, 0) for r in opened.collect() for c in [*r._near, *r._open])
+    print(f"{size} vectors: share read {read / size / len(asked):.3f}")
+    assert read < 0.5 * size * len(asked)

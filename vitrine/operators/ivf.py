@@ -9,9 +9,12 @@ assigns vectors against the centroid matrix and reduces each batch to
 per-list sums, which a ``groupBy`` adds up; only the ``n_lists x dim``
 matrix reaches the driver.
 
-Searching probes each query's ``n_probe`` most similar lists and scores
-their members exactly through ``blocked_top_k``, with the list id as the
-cell key, so a query never meets a vector outside its probed lists.
+Searching looks at each query's ``n_probe`` most similar lists at most.  It first
+scores the members of the nearest ones, enough to fill the query's top k.
+A list's reach, the largest angle between its centroid and a member, bounds
+how similar any member can be to the query, so of the other lists only those
+that can still enter the top k are read.  Members are scored exactly through
+``blocked_top_k``; a large list is split over several cells.
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from vitrine.functions.vectors import norm, normalize
 from vitrine.session import ship_package
 
+_COSINE_ERROR = 1e-6
+
 
 def unit_vectors(df: DataFrame, key: str, vector: str, dim: int) -> DataFrame:
     """Rows with a non-zero ``dim``-long vector, scaled to unit length, as ``key, vector``."""
@@ -159,28 +165,61 @@ def centroid_table(spark, cents: np.ndarray) -> DataFrame:
     return spark.createDataFrame(rows, "list_id int, centroid array<float>")
 
 
-def probe_lists(queries: DataFrame, query_vector: str, cents: np.ndarray, n_probe: int) -> DataFrame:
-    """Add ``_probe``: the ids of the ``n_probe`` centroids most similar to each query (ties: smaller id)."""
-    cents = np.asarray(cents, dtype=np.float64)
-    dim = cents.shape[1]
-    p = min(n_probe, len(cents))
-    ship_package(queries.sparkSession)
-    from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+class Cells:
+    """How the lists of an index are laid out in cells of at most about ``max_members`` vectors."""
+
+    def __init__(self, assignment: DataFrame, n_lists: int, max_members: int = 131072):
+        self.members, self.least = np.zeros(n_lists, dtype=np.int64), np.ones(n_lists)
+        for r in assignment.groupBy("list_id").agg(F.count("*").alias("n"), F.min("centroid_score").alias("least")).collect():
+            self.members[r["list_id"]], self.least[r["list_id"]] = r["n"], r["least"]
+        self.parts = np.maximum(1, -(-self.members // max_members))
+        self.first = np.cumsum(self.parts) - self.parts
+
+    def cell_of(self, key: str) -> Column:
+        """The cell of a member, from its ``list_id`` and key."""
+        own = lambda values: F.element_at(F.lit(values.tolist()), F.col("list_id") + 1)
+        return (own(self.first) + F.pmod(F.xxhash64(key), own(self.parts))).cast("int")
+
 
-    schema = StructType(queries.schema.fields + [StructField("_probe", ArrayType(IntegerType()), True)])
+def probe_cells(queries: DataFrame, query_vector: str, k: str, cents: np.ndarray, cells: Cells, n_probe: int) -> DataFrame:
+    """Add the cells of each query's ``n_probe`` most similar lists (ties: smaller id).
+
+    ``_near`` has those of the nearest lists, which together hold ``k`` members; ``_far`` has the others, each with
+    the highest cosine that a member can have with the query (``most``).
+    """
+    ship_package(queries.sparkSession)
+    cents = np.asarray(cents, dtype=np.float64)
+    members, parts, first = cells.members, cells.parts, cells.first
+    # Cosines come from single-precision vectors: angles are taken a little wider, so that a bound is never too low.
+    reach = np.arccos(np.clip(cells.least - _COSINE_ERROR, -1, 1))
+    schema = StructType(queries.schema.fields + [
+        StructField("_near", ArrayType(IntegerType())),
+        StructField("_far", ArrayType(StructType([StructField("cell", IntegerType()), StructField("most", DoubleType())])))])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            probes = []
-            for v in b[query_vector]:
-                if v is None or len(v) != dim:
-                    probes.append([])
+            near, far = [], []
+            for v, wanted in zip(b[query_vector], b[k]):
+                size = 0.0 if v is None or len(v) != cents.shape[1] else float(np.linalg.norm(np.asarray(v, dtype=np.float64)))
+                if size == 0:
+                    near.append([])
+                    far.append([])
                     continue
-                sims = cents @ np.asarray(v, dtype=np.float64)
-                order = np.lexsort((np.arange(len(sims)), -sims))
-                probes.append([int(i) for i in order[:p]])
-            b = b.copy()
-            b["_probe"] = probes
-            yield b
+                sims = cents @ (np.asarray(v, dtype=np.float64) / size)
+                order = np.argsort(-sims, kind="stable")[:n_probe]
+                most = np.cos(np.maximum(np.arccos(np.clip(sims + _COSINE_ERROR, -1, 1)) - reach, 0))
+                full = int(np.searchsorted(np.cumsum(members[order]), wanted)) + 1
+                own = lambda i: range(int(first[i]), int(first[i] + parts[i]))
+                near.append([c for i in order[:full] for c in own(i)])
+                far.append([{"cell": c, "most": float(most[i])} for i in order[full:] for c in own(i)])
+            yield b.assign(_near=near, _far=far)
 
     return queries.mapInPandas(run, schema)
+
+
+def open_cells(queries: DataFrame, found: DataFrame, query_key: str, k: str) -> DataFrame:
+    """Add ``_open``: the ``_far`` cells that can still change the top k, given what the nearest lists gave (``found``)."""
+    worst = found.groupBy(query_key).agg(F.count("*").alias("_found"), F.min("score").alias("_worst"))
+    can_enter = lambda c: F.coalesce(F.col("_found") < F.col(k), F.lit(True)) | (c.most >= F.col("_worst"))
+    return (queries.join(worst, query_key, "left")
+            .withColumn("_open", F.transform(F.filter("_far", can_enter), lambda c: c.cell)).drop("_found", "_worst"))

@@ -8,6 +8,8 @@ exact: scores in float64, ties broken by the item key.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from vitrine.operators.knn import (
     PhraseScorer, VectorScorer, between_filter, blocked_top_k, eq_filter, ne_filter, overlap_filter,
 )
 from vitrine.plans.stores import latest_doc_versions, latest_product_vectors
+from vitrine.session import warehouse_dir
+from vitrine.sources.sinks import checkpoint_frame
 
 DOC_HIT_COLUMNS = ("query_id", "rank", "doc_id", "chunk_id", "title", "score")
 PRODUCT_HIT_COLUMNS = ("query_id", "rank", "product_id", "product_name", "score")
@@ -533,18 +537,30 @@ def ann_index(vectors: DataFrame, n_lists: int = 32, persist=None):
 
 
 def ann_search(requests: DataFrame, vectors: DataFrame, centroids, assignment: DataFrame,
-               n_probe: int = 24) -> DataFrame:
-    """Unfiltered cosine top-k scored exactly over the members of each query's ``n_probe`` nearest lists."""
-    from vitrine.operators.ivf import probe_lists
+               n_probe: int = 24, max_members: int = 131072) -> DataFrame:
+    """Unfiltered cosine top-k over the members of each query's ``n_probe`` nearest lists, scored exactly.
+
+    The nearest lists fill the top k first; of the others only those are read that can still change it.
+    """
+    from vitrine.operators.ivf import Cells, open_cells, probe_cells
 
+    cells = Cells(assignment, len(centroids), max_members)
     reqs = _vector_requests(product_requests(requests)).select("query_id", "query_vector", "top_k")
-    reqs = probe_lists(reqs, "query_vector", centroids, n_probe)
+    reqs = probe_cells(reqs, "query_vector", "top_k", centroids, cells, n_probe)
     members = latest_product_vectors(vectors).join(assignment.select("product_id", "list_id"), "product_id")
-    return blocked_top_k(
-        reqs, members, VectorScorer("query_vector", "embedding"), max_k=C.MAX_PRODUCT_K,
-        candidate_keys=("product_id",), payload=("product_name",),
-        candidate_cell=F.col("list_id"), query_cells=F.col("_probe"),
-    )
+    members = members.withColumn("_list_cell", cells.cell_of("product_id"))
+
+    def top(asked: DataFrame, visited: str) -> DataFrame:
+        return blocked_top_k(
+            asked, members, VectorScorer("query_vector", "embedding"), max_k=C.MAX_PRODUCT_K,
+            candidate_keys=("product_id",), payload=("product_name",),
+            candidate_cell=F.col("_list_cell"), query_cells=F.col(visited))
+
+    near = checkpoint_frame(top(reqs, "_near"), warehouse_dir(requests.sparkSession), f"ann_near_{uuid.uuid4().hex}")
+    far = top(open_cells(reqs, near, "query_id", "top_k"), "_open")
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "product_id")
+    return (near.unionByName(far).withColumn("rank", F.row_number().over(best))
+            .join(reqs.select("query_id", "top_k"), "query_id").where(F.col("rank") <= F.col("top_k")).drop("top_k"))
 
 
 def zero_result_searches(requests: DataFrame, hits: DataFrame) -> DataFrame:
