@@ -12,6 +12,7 @@ CASES = [
     (jobs.search_documents, search.SEARCH_DOCUMENTS_SQL),
     (jobs.rerank_document_hits, search.RERANK_DOCUMENT_HITS_SQL),
     (jobs.search_products_vector, search.SEARCH_PRODUCTS_VECTOR_SQL),
+    (jobs.search_personalized, search.SEARCH_PERSONALIZED_SQL),
     (jobs.search_threshold, search.SEARCH_THRESHOLD_SQL),
     (jobs.search_products_dot, search.SEARCH_PRODUCTS_DOT_SQL),
     (jobs.search_products_keyword, search.SEARCH_PRODUCTS_KEYWORD_SQL),

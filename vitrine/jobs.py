@@ -550,6 +550,12 @@ def search_threshold(spark: SparkSession, root: str) -> DataFrame:
     return search.search_threshold(src.search_requests, src.product_vectors)
 
 
+def search_personalized(spark: SparkSession, root: str) -> DataFrame:
+    src = _src(spark, root)
+    return search.search_personalized(src.search_requests, src.search_callers, src.product_vectors,
+                                      marts.user_preferences(_fact(src), _dim_product(src)))
+
+
 def product_search_batch(spark: SparkSession, root: str) -> DataFrame:
     """Answer every product request in its mode; requests without an answer go to a rejects table."""
     src = _src(spark, root)

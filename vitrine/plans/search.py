@@ -17,6 +17,7 @@ from vitrine.functions import constants as C
 from vitrine.operators.knn import (
     PhraseScorer, VectorScorer, between_filter, blocked_top_k, eq_filter, ne_filter, overlap_filter,
 )
+from vitrine.plans.marts import USER_PREFERENCES_SQL
 from vitrine.plans.stores import latest_doc_versions, latest_product_vectors
 from vitrine.session import warehouse_dir
 from vitrine.sources.sinks import checkpoint_frame
@@ -317,19 +318,17 @@ def personal_boost(boost: float = 1.5):
     return adjust
 
 
-def search_personalized(requests: DataFrame, vectors: DataFrame, preferences: DataFrame,
+def search_personalized(requests: DataFrame, callers: DataFrame, vectors: DataFrame, preferences: DataFrame,
                         boost: float = 1.5) -> DataFrame:
-    """Vector product search where items in the requesting user's preferred categories score ``boost`` times.
+    """Vector product search where items in the searching user's preferred categories score ``boost`` times.
 
-    ``requests`` carries ``user_id``; ``preferences`` is ``user_id, prefer_category``
-    (as ``user_preferences`` gives it).
+    ``callers`` is ``query_id, user_id`` and ``preferences`` is ``user_id, prefer_category`` (as
+    ``user_preferences`` gives it). Searches of unknown users and of users without preferences get no boost.
     """
+    users = callers.groupBy("query_id").agg(F.min("user_id").alias("user_id"))
     prefs = preferences.select("user_id", F.col("prefer_category").alias("_preferred"))
-    reqs = product_requests(requests.where(F.col("user_id").isNotNull())).join(
-        requests.select("query_id", "user_id"), "query_id"
-    ).join(prefs, "user_id", "left")
-    return vector_leg(reqs, product_candidates(vectors), adjust=personal_boost(boost),
-                      query_columns=("_preferred", "user_id"))
+    reqs = product_requests(requests).join(users.join(prefs, "user_id").drop("user_id"), "query_id", "left")
+    return vector_leg(reqs, product_candidates(vectors), adjust=personal_boost(boost), query_columns=("_preferred",))
 
 
 # Similar items ----------------------------------------------------------------------
@@ -455,6 +454,21 @@ SELECT query_id, rank, product_id, product_name, score FROM (
 SEARCH_PRODUCTS_VECTOR_SQL = _vector_sql()
 SEARCH_THRESHOLD_SQL = _vector_sql(min_score=0.5)
 
+SEARCH_PERSONALIZED_SQL = f"""
+WITH v AS ({_LATEST_VECTORS}),
+r AS ({_PRODUCT_REQ}),
+u AS (SELECT c.query_id, f.prefer_category FROM (SELECT query_id, min(user_id) AS user_id FROM search_callers GROUP BY query_id) c
+      JOIN ({USER_PREFERENCES_SQL}) f USING (user_id)),
+p AS (SELECT r.query_id, r.top_k, v.product_id, v.product_name,
+             (SELECT {_COSINE} FROM (SELECT r.query_vector AS q, v.embedding AS e))
+             * CASE WHEN list_contains(u.prefer_category, v.category_1) THEN 1.5 ELSE 1 END AS score
+      FROM r JOIN v ON {_PRODUCT_FILTER_SQL} LEFT JOIN u ON u.query_id = r.query_id
+      WHERE r.query_vector IS NOT NULL AND len(r.query_vector) > 0)
+SELECT query_id, rank, product_id, product_name, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, product_id) AS INT) AS rank
+  FROM p WHERE score IS NOT NULL AND NOT isnan(score)) WHERE rank <= top_k
+"""
+
 SEARCH_PRODUCTS_DOT_SQL = f"""
 WITH v AS ({_LATEST_VECTORS}),
 r AS ({_PRODUCT_REQ}),
