@@ -1,7 +1,7 @@
 """Inverted-file (IVF) index over unit vectors: spherical k-means lists and probing.
 
-Building starts from Spark ML's ``KMeans`` with the cosine distance and then
-runs Lloyd steps until the index obeys its laws: every vector sits in the
+Building runs Spark ML's ``KMeans`` with the cosine distance until its centres
+stand still, and then Lloyd steps until the index obeys its laws: every vector sits in the
 list whose centroid is most similar (ties to the smaller list id), every list
 is non-empty, and each centroid is the unit-normalised mean of its members
 (within ``tol``).  Each step is one pass: an Arrow-batched ``mapInPandas``
@@ -95,7 +95,8 @@ def build_ivf(vectors: DataFrame, key: str = "product_id", vector: str = "embedd
     if n == 0:
         raise ValueError("no valid vectors to index")
     if n > 1:
-        km = KMeans(k=n, distanceMeasure="cosine", seed=seed, maxIter=50, tol=tol, featuresCol="_f")
+        # KMeans compares cosine distances: centres that are ``tol`` apart have one of tol^2 / 2.
+        km = KMeans(k=n, distanceMeasure="cosine", seed=seed, maxIter=10 * max_iter, tol=tol * tol / 2, featuresCol="_f")
         model = km.fit(base.select(array_to_vector(vector).alias("_f")))
         cents = np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         cents = cents / np.maximum(np.linalg.norm(cents, axis=1, keepdims=True), 1e-300)
@@ -168,7 +169,7 @@ def centroid_table(spark, cents: np.ndarray) -> DataFrame:
 class Cells:
     """How the lists of an index are laid out in cells of at most about ``max_members`` vectors."""
 
-    def __init__(self, assignment: DataFrame, n_lists: int, max_members: int = 131072):
+    def __init__(self, assignment: DataFrame, n_lists: int, max_members: int = 32768):
         self.members, self.least = np.zeros(n_lists, dtype=np.int64), np.ones(n_lists)
         for r in assignment.groupBy("list_id").agg(F.count("*").alias("n"), F.min("centroid_score").alias("least")).collect():
             self.members[r["list_id"]], self.least[r["list_id"]] = r["n"], r["least"]
