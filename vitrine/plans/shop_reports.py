@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import constants as C
 from vitrine.functions.columns import as_date, is_paid, money, ratio, utc_date
+from vitrine.operators.versions import one_per_key, task_count
 from vitrine.plans.detail import DIM_PRODUCT_SQL, FACT_ORDER_DETAIL_SQL
 from vitrine.plans.marts import leaderboard, scored_rfm
 from vitrine.plans.sqlparts import with_views
@@ -24,15 +25,15 @@ def funnel_sessions(actions: DataFrame, checkouts: DataFrame, orders: DataFrame)
     source. A purchase counts as a step only when its order was paid.
     """
     paid = orders.where(is_paid()).select("order_id", F.lit(True).alias("_paid")).distinct()
-    bought = checkouts.dropDuplicates(["id"]).join(paid, "order_id", "left").select(
+    bought = one_per_key(checkouts, "id").join(paid, "order_id", "left").select(
         "user_id", "source", F.col("event_time").alias("behavior_time"),
         F.when((F.col("step") != "purchase") | F.col("_paid"), F.col("step")).alias("kind"))
-    seen = actions.dropDuplicates(["id"]).select(
+    seen = one_per_key(actions, "id").select(
         "user_id", "source", "behavior_time", F.coalesce("behavior_type", F.lit(C.DEFAULT_BEHAVIOR_TYPE)).alias("kind"))
     place = F.coalesce(F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("kind")), F.lit(0)).cast("int")
     events = seen.unionByName(bought).select(
         "user_id", F.coalesce("source", F.lit(C.DEFAULT_SOURCE)).alias("source"), "behavior_time", place.alias("furthest_step"))
-    return sessions(events, furthest="furthest_step")
+    return sessions(events, furthest="furthest_step", tasks=task_count(actions, checkouts))
 
 
 def session_funnel(visits: DataFrame) -> DataFrame:
