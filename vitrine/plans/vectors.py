@@ -200,9 +200,9 @@ def profile_recommend(profiles: DataFrame, users: DataFrame, fact: DataFrame, ve
     ``popular`` list (``rank, product_id, product_name, total_amount``; its
     k rows are inlined into the plan) with the popular reason.  ``persist(df,
     name) -> df`` materialises the embedded profiles once (they are read by
-    the block sizing and by the top-k join).  Each buyer asks the top-k join for ``k`` plus the
+    the block sizing and by the top-k join).  Each buyer needs ``k`` products plus the
     number of products they bought, so removing purchases afterwards still
-    leaves an exact top k.
+    leaves an exact top k.  Buyers with the same sentence share one ranking, as long as any of them needs.
     """
     from vitrine.operators.knn import VectorScorer, blocked_top_k
 
@@ -216,11 +216,13 @@ def profile_recommend(profiles: DataFrame, users: DataFrame, fact: DataFrame, ve
     if persist is not None:
         buyers = persist(buyers, "profile_queries")
     max_k = buyers.agg(F.max("top_k")).first()[0] or k
-    hits = blocked_top_k(
-        buyers, vectors, VectorScorer("query_vector", "embedding"), query_key="user_id", max_k=int(max_k),
+    sentences = buyers.groupBy("profile_text").agg(F.max("top_k").alias("top_k"), F.any_value("query_vector").alias("query_vector"))
+    ranked = blocked_top_k(
+        sentences, vectors, VectorScorer("query_vector", "embedding"), query_key="profile_text", max_k=int(max_k),
         candidate_keys=("product_id",), payload=("product_name",),
     )
-    hits = hits.join(bought, ["user_id", "product_id"], "left_anti")
+    hits = buyers.select("user_id", "profile_text", "top_k").join(ranked, "profile_text").where(F.col("rank") <= F.col("top_k"))
+    hits = hits.drop("profile_text", "top_k", "rank").join(bought, ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id"))
     vec_recs = hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "user_id", "product_id", "product_name", F.col("score").alias("recommend_score"),
